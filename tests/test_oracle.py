@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from taxilake.plans import codes, tips, trips, zones
+from taxilake.plans import codes, scaling, store, tips, trips, zones
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -34,6 +34,18 @@ CASES = {
     "label_trip_codes": (codes.label_trip_codes, codes.LABEL_TRIP_CODES_SQL),
     "unlabelled_codes": (codes.unlabelled_codes, codes.UNLABELLED_CODES_SQL),
     "unmatched_location_ids": (tips.unmatched_location_ids, tips.UNMATCHED_LOCATION_IDS_SQL),
+    "list_parquet_files": (store.list_parquet_files, store.LIST_PARQUET_FILES_SQL),
+    "dataset_size": (store.dataset_size, store.DATASET_SIZE_SQL),
+    "classify_files": (store.classify_files, store.CLASSIFY_FILES_SQL),
+    "compaction_plan": (store.compaction_plan, store.COMPACTION_PLAN_SQL),
+    "store_layout_report": (store.store_layout_report, store.STORE_LAYOUT_REPORT_SQL),
+    "landed_months": (store.landed_months, store.LANDED_MONTHS_SQL),
+    "pending_months": (store.pending_months, store.PENDING_MONTHS_SQL),
+    "months_within_budget": (store.months_within_budget, store.MONTHS_WITHIN_BUDGET_SQL),
+    "scaling_summary": (scaling.scaling_summary, scaling.SCALING_SUMMARY_SQL),
+    "scaling_efficiency": (scaling.scaling_efficiency, scaling.SCALING_EFFICIENCY_SQL),
+    "scaling_means": (scaling.scaling_means, scaling.SCALING_MEANS_SQL),
+    "scaling_model_fit": (scaling.scaling_model_fit, scaling.SCALING_MODEL_FIT_SQL),
 }
 
 
