@@ -154,3 +154,19 @@ SELECT source_month, source_bytes,
 FROM p WHERE landed
 ORDER BY source_month DESC
 """
+
+
+def split_rows(spark: SparkSession, data_dir: str, block_rows: int | None = None) -> DataFrame:
+    """Halve the rows of each landed month within each stored file by stored row position.
+
+    A group is the rows of one ``source_file`` within one stored file; its first ``floor(n/2)`` rows by
+    position get half 0 and the others half 1, so five rows split as two and three.
+    """
+    from taxilake.operators.split import BLOCK_ROWS, split_in_two
+
+    raw = read_table(spark, data_dir, "trip_records")
+    rows = raw.select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.row_index").alias("position"), "source_file"
+    )
+    halves = split_in_two(rows, ["file_name", "source_file"], "position", block_rows or BLOCK_ROWS)
+    return halves.select("file_name", "position", "source_file", F.col("half").cast("int").alias("half"))
