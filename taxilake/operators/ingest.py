@@ -82,6 +82,47 @@ def _layout_months(raw: DataFrame) -> DataFrame:
     return raw.select(month_from_file_name(F.col("source_file")).alias("source_month")).distinct()
 
 
+def load_months(layouts: list[DataFrame], wanted: list[int], store_path: str) -> tuple[dict[int, tuple[int, int]], set[int]]:
+    """Clean and write the rows of the ``wanted`` months into the store, in one pass over the layouts.
+
+    Returns rows ``(read, kept)`` per loaded month and the months whose layout cannot be conformed
+    (those are not loaded). Kept rows are written partitioned by ``source_month`` with dynamic
+    partition overwrite, so each month's partition is swapped in whole at commit.
+    """
+    good, rejected_months = [], set()
+    for raw in layouts:
+        if layout_problems(raw.schema):
+            if wanted:
+                found = _layout_months(raw).where(F.col("source_month").isin(wanted)).collect()
+                rejected_months.update(r.source_month for r in found)
+        else:
+            good.append(raw)
+    to_load = [m for m in wanted if m not in rejected_months]
+    counts: dict[int, tuple[int, int]] = {m: (0, 0) for m in to_load}
+    if not to_load or not good:
+        return counts, rejected_months
+    rows = reduce(lambda a, b: a.unionByName(b), [conform_layout(raw) for raw in good])
+    # Only the months being loaded are read further.
+    rows = rows.where(F.col("source_month").isin(to_load))
+    metrics = []
+    for m in to_load:
+        this = F.col("source_month") == m
+        metrics += [F.count_if(this).alias(f"read_{m}"), F.count_if(this & complete()).alias(f"kept_{m}")]
+    observation = Observation("load_months")
+    observed = rows.observe(observation, *metrics)
+    # Rows of one landed file are read by the same tasks, so sorting within partitions by month keeps
+    # one open writer per task without a shuffle.
+    kept = observed.where(complete()).select(*CLEAN_TRIP_COLUMNS).sortWithinPartitions("source_month")
+    (
+        kept.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("source_month")
+        .parquet(store_path)
+    )
+    got = observation.get
+    return {m: (int(got[f"read_{m}"]), int(got[f"kept_{m}"])) for m in to_load}, rejected_months
+
+
 def ingest_months(
     spark: SparkSession,
     layouts: list[DataFrame],
@@ -107,36 +148,7 @@ def ingest_months(
         min_year=min_year, year=year, budget_bytes=budget_bytes,
     )
     wanted = [p.source_month for p in plan if not p.stored and p.landed and p.admitted]
-
-    good, rejected_months = [], set()
-    for raw in layouts:
-        if layout_problems(raw.schema):
-            if wanted:
-                found = _layout_months(raw).where(F.col("source_month").isin(wanted)).collect()
-                rejected_months.update(r.source_month for r in found)
-        else:
-            good.append(raw)
-    to_load = [m for m in wanted if m not in rejected_months]
-
-    counts: dict[int, tuple[int, int]] = {m: (0, 0) for m in to_load}
-    if to_load and good:
-        rows = reduce(lambda a, b: a.unionByName(b), [conform_layout(raw) for raw in good])
-        rows = rows.where(F.col("source_month").isin(to_load))
-        metrics = []
-        for m in to_load:
-            this = F.col("source_month") == m
-            metrics += [F.count_if(this).alias(f"read_{m}"), F.count_if(this & complete()).alias(f"kept_{m}")]
-        observation = Observation("ingest_months")
-        observed = rows.observe(observation, *metrics)
-        kept = observed.where(complete()).select(*CLEAN_TRIP_COLUMNS).sortWithinPartitions("source_month")
-        (
-            kept.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("source_month")
-            .parquet(store_path)
-        )
-        got = observation.get
-        counts = {m: (int(got[f"read_{m}"]), int(got[f"kept_{m}"])) for m in to_load}
+    counts, rejected_months = load_months(layouts, wanted, store_path)
 
     out = []
     for p in plan:
@@ -149,7 +161,72 @@ def ingest_months(
         elif p.source_month in rejected_months:
             out.append((p.source_month, "rejected", None, None, None))
         else:
-            read, kept_n = counts[p.source_month]
+            read, kept_n = counts.get(p.source_month, (0, 0))
             status = "loaded" if kept_n > 0 else "empty"
             out.append((p.source_month, status, read, kept_n, read - kept_n))
     return spark.createDataFrame(out, STATUS_SCHEMA)
+
+
+UNTIL_BUDGET_SCHEMA = T.StructType(
+    [
+        T.StructField("source_month", T.IntegerType(), False),
+        T.StructField("status", T.StringType(), False),
+        T.StructField("bytes_before", T.LongType(), True),
+        T.StructField("rows_read", T.LongType(), True),
+        T.StructField("rows_kept", T.LongType(), True),
+    ]
+)
+
+
+def ingest_until_budget(
+    spark: SparkSession,
+    layouts: list[DataFrame],
+    landed_listing: DataFrame,
+    catalogued: DataFrame | None,
+    store_path: str,
+    *,
+    store_root: str,
+    landing_root: str,
+    min_year: int,
+    year: int,
+    budget_bytes: int,
+) -> DataFrame:
+    """Load pending landed months newest first, one month per job, re-measuring the store after each.
+
+    Before each month the store is listed again and its real size summed; once it reaches
+    ``budget_bytes`` loading stops and the remaining months are reported ``over_budget``. Unlike
+    ``ingest_months``, which plans the budget once from source-file sizes, this follows the size
+    actually written. Status per candidate month: present, missing, loaded, empty, rejected or
+    over_budget; ``bytes_before`` is the measured store size before the month was considered.
+    """
+    results: dict[int, tuple] = {}
+    attempted: set[int] = set()
+    while True:
+        listing = store_listing(spark, store_path, catalogued, store_root)
+        files = layout.data_files(listing, store_root)
+        stored_bytes = int(layout.dataset_size(files).first()["total_bytes"])
+        plan = plan_months(
+            spark, landed_listing, listing, store_root=store_root, landing_root=landing_root,
+            min_year=min_year, year=year, budget_bytes=budget_bytes,
+        )
+        todo = [p.source_month for p in plan if not p.stored and p.landed and p.source_month not in attempted]
+        if not todo:
+            break
+        month = todo[0]
+        attempted.add(month)
+        if stored_bytes >= budget_bytes:
+            for m in todo:
+                results[m] = (m, "over_budget", stored_bytes, None, None)
+            break
+        counts, rejected = load_months(layouts, [month], store_path)
+        if month in rejected:
+            results[month] = (month, "rejected", stored_bytes, None, None)
+        else:
+            read, kept_n = counts.get(month, (0, 0))
+            results[month] = (month, "loaded" if kept_n else "empty", stored_bytes, read, kept_n)
+    for p in plan:
+        if p.source_month not in results:
+            status = "present" if p.stored else "missing"
+            results[p.source_month] = (p.source_month, status, None, None, None)
+    rows = sorted(results.values(), key=lambda r: -r[0])
+    return spark.createDataFrame(rows, UNTIL_BUDGET_SCHEMA)

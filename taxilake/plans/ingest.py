@@ -37,6 +37,26 @@ def ingest_months(
     )
 
 
+def ingest_until_budget(
+    spark: SparkSession, data_dir: str, store_path: str | None = None, min_year: int = MIN_YEAR, year: int = YEAR,
+    budget_bytes: int = BUDGET_BYTES,
+) -> DataFrame:
+    """Load pending months newest first, measuring the store after every month, until the budget is reached."""
+    target = store_path or new_work_dir(spark, "trip_store")
+    return ingest.ingest_until_budget(
+        spark,
+        read_trip_layouts(spark, data_dir),
+        read_table(spark, data_dir, "landed_files"),
+        read_table(spark, data_dir, "store_files"),
+        target,
+        store_root=STORE_ROOT,
+        landing_root=LANDING_ROOT,
+        min_year=min_year,
+        year=year,
+        budget_bytes=budget_bytes,
+    )
+
+
 def _ingest_months_sql() -> str:
     from taxilake.plans.store import MONTHS_WITHIN_BUDGET_SQL, PENDING_MONTHS_SQL, _DATA_FILES_SQL
     from taxilake.plans.trips import CLEANING_AUDIT_SQL

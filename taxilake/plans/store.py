@@ -170,3 +170,22 @@ def split_rows(spark: SparkSession, data_dir: str, block_rows: int | None = None
     )
     halves = split_in_two(rows, ["file_name", "source_file"], "position", block_rows or BLOCK_ROWS)
     return halves.select("file_name", "position", "source_file", F.col("half").cast("int").alias("half"))
+
+
+def rebalance_pairwise(
+    spark: SparkSession, data_dir: str, min_bytes: int = layout.MIN_FILE_BYTES, max_bytes: int = layout.MAX_FILE_BYTES
+) -> DataFrame:
+    """Plan of a single pairwise rebalancing pass over the store's data files in path order."""
+    from taxilake.operators.rebalance import pairwise_plan
+
+    return pairwise_plan(store_data_files(spark, data_dir), min_bytes, max_bytes)
+
+
+def compact_until_in_band(
+    spark: SparkSession, data_dir: str, min_bytes: int = layout.MIN_FILE_BYTES, max_bytes: int = layout.MAX_FILE_BYTES,
+    max_passes: int = 10,
+) -> DataFrame:
+    """Predicted per-month compaction passes over the store until every file is in band or nothing changes."""
+    from taxilake.operators.rebalance import compaction_passes
+
+    return compaction_passes(store_data_files(spark, data_dir), min_bytes, max_bytes, max_passes)

@@ -93,3 +93,18 @@ def test_budget_admits_the_crossing_month(spark):
 def test_ingest_months_matches_duckdb(spark, data_dir):
     got = ingest_plan.ingest_months(spark, data_dir)
     assert_same_rows(got.collect(), duck(data_dir).execute(ingest_plan.INGEST_MONTHS_SQL).fetchall())
+
+
+def test_until_budget_stops_once_reached(spark, layouts):
+    landed = _listing(spark, [f"{LANDING}yellow_tripdata_2025-{m:02d}.parquet" for m in (8, 9, 10, 11, 12)])
+    catalogued = _listing(spark, [f"{STORE}source_month=202512/part-0.parquet"])
+    store = tempfile.mkdtemp(prefix="store-") + "/trips"
+    got = {
+        r.source_month: r.status
+        for r in ingest.ingest_until_budget(spark, layouts, landed, catalogued, store, store_root=STORE,
+                                            landing_root=LANDING, min_year=2025, year=2025, budget_bytes=41).collect()
+    }
+    # 40 catalogued bytes are below 41, so the newest pending month loads; then the store is over.
+    assert got[202511] == "loaded"
+    assert got[202510] == "over_budget" and got[202509] == "over_budget" and got[202508] == "over_budget"
+    assert got[202512] == "present" and got[202507] == "missing"
