@@ -46,6 +46,15 @@ def rank_order(measure: str, *tie_keys: str) -> list[Column]:
     return [F.col(measure).desc(), *[F.col(k).asc_nulls_last() for k in tie_keys]]
 
 
+def order_small(df: DataFrame, order: list[Column]) -> DataFrame:
+    """Sort a report whose rows are bounded by a dimension attribute (one row per borough or code).
+
+    Such a result is a handful of rows, so it is sorted in a single partition; this avoids the
+    sampling job a range-partitioned ``orderBy`` runs first. Use ``orderBy`` for anything larger.
+    """
+    return df.coalesce(1).sortWithinPartitions(*order)
+
+
 def with_share(counts: DataFrame, count_col: str = "trips", name: str = "share") -> DataFrame:
     """Add ``count / total`` where the total is a scalar subquery over the same (aggregated) rows."""
     total = counts.select(F.sum(count_col))

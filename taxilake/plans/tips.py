@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilake.operators.dimensions import code_labels
-from taxilake.operators.tips import label, mean_from_sums, mean_tip_by, rank_order, tip_sums, with_share
+from taxilake.operators.tips import label, mean_from_sums, mean_tip_by, order_small, rank_order, tip_sums, with_share
 from taxilake.plans.inputs import clean_trips_of, codes_of, zones_of
 from taxilake.plans.trips import CLEAN_TRIPS_SQL
 from taxilake.plans.zones import ZONES_SQL
@@ -167,14 +167,13 @@ def avg_tip_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unmatched drop-off ids and zones with a NULL borough form one NULL row.
     """
-    return _borough_means(spark, data_dir, "DOLocationID").select("Borough", "avg_tip").orderBy(
-        *rank_order("avg_tip", "Borough")
-    )
+    means = _borough_means(spark, data_dir, "DOLocationID").select("Borough", "avg_tip")
+    return order_small(means, rank_order("avg_tip", "Borough"))
 
 
 def avg_tip_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per pick-up borough, highest first."""
-    return _borough_means(spark, data_dir, "PULocationID").orderBy(*rank_order("avg_tip", "Borough"))
+    return order_small(_borough_means(spark, data_dir, "PULocationID"), rank_order("avg_tip", "Borough"))
 
 
 def avg_tip_by_borough_pair(spark: SparkSession, data_dir: str) -> DataFrame:
