@@ -3,11 +3,43 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+# Inferred schemas of single-file tables, keyed by (qualified path, modification time, length).
+# Inference reads the file footer on every read; a file whose time and length are unchanged has the
+# same footer, so its schema is reused. Folders are always inferred afresh.
+_FILE_SCHEMAS: dict[tuple[str, int, int], T.StructType] = {}
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _file_key(spark: SparkSession, path: str) -> tuple[str, int, int] | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        status = fs.getFileStatus(hpath)
+    except Exception:
+        return None
+    if not status.isFile():
+        return None
+    return (status.getPath().toString(), int(status.getModificationTime()), int(status.getLen()))
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, reusing the inferred schema of an unchanged single file."""
+    key = _file_key(spark, path)
+    if key is None:
+        return spark.read.parquet(path)
+    schema = _FILE_SCHEMAS.get(key)
+    if schema is None:
+        df = spark.read.parquet(path)
+        _FILE_SCHEMAS[key] = df.schema
+        return df
+    return spark.read.schema(schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name))
