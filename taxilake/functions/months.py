@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Monthly trip file name, optionally after a directory: yellow_tripdata_YYYY-MM.parquet, month 01-12.
-MONTH_FILE_PATTERN = r"(?:^|/)yellow_tripdata_([0-9]{4})-(0[1-9]|1[0-2])\.parquet\z"
+# The one group captures "YYYY-MM".
+MONTH_FILE_PATTERN = r"(?:^|/)yellow_tripdata_([0-9]{4}-(?:0[1-9]|1[0-2]))\.parquet\z"
 
 
 def month_key(year: Column, month: Column) -> Column:
@@ -15,10 +16,12 @@ def month_key(year: Column, month: Column) -> Column:
 
 
 def month_from_file_name(name: Column, pattern: str = MONTH_FILE_PATTERN) -> Column:
-    """YYYYMM (INT) from a monthly file name such as ``yellow_tripdata_2025-11.parquet``; NULL when it does not match."""
-    year = F.regexp_extract(name, pattern, 1)
-    month = F.regexp_extract(name, pattern, 2)
-    return F.when(year != "", month_key(year.cast("int"), month.cast("int")))
+    """YYYYMM (INT) from a monthly file name such as ``yellow_tripdata_2025-11.parquet``; NULL when it does not match.
+
+    One regular-expression match per row; year and month are then cut from the matched "YYYY-MM".
+    """
+    ym = F.regexp_extract(name, pattern, 1)
+    return F.when(ym != "", month_key(F.substring(ym, 1, 4).cast("int"), F.substring(ym, 6, 2).cast("int")))
 
 
 def pickup_month(ts: Column) -> Column:
