@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilake.session import checkpoint_root
+
 
 def global_index(df: DataFrame, order: list, name: str = "idx") -> DataFrame:
     """Add ``name``: 0-based position of each row in ``order`` over the whole DataFrame.
@@ -14,6 +16,7 @@ def global_index(df: DataFrame, order: list, name: str = "idx") -> DataFrame:
     with one row per partition (bounded by the partition count), which is broadcast. The sorted rows
     are checkpointed first, so counting and numbering see the very same partitions.
     """
+    checkpoint_root(df.sparkSession)
     sorted_rows = (
         df.orderBy(*order)
         .withColumn("__pid", F.spark_partition_id())

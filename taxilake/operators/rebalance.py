@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from taxilake.operators.layout import MAX_FILE_BYTES, MIN_FILE_BYTES, size_action
 from taxilake.operators.ordering import global_index
+from taxilake.session import checkpoint_root
 
 _EVENT = "struct<pos:bigint,sub:int,action:string,inputs:array<string>,bytes:bigint>"
 
@@ -93,6 +94,7 @@ def compaction_passes(
     ``files`` has ``(source_month, bytes)``. Pass 0 reports the starting layout. The loop runs one
     small aggregate per pass over the (checkpointed) predicted file set.
     """
+    checkpoint_root(files.sparkSession)
     current = files.select("source_month", F.col("bytes").cast("bigint").alias("bytes"))
     reports = []
     for k in range(0, max_passes + 1):

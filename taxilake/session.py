@@ -2,23 +2,30 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, also set as Spark's checkpoint folder.
 
-    Jobs that write (ingest, compaction, streams, quarantines) put their folders below it, so on a
-    cluster they land on shared storage that survives the loss of an executor. The setting must be
-    made by whoever builds the session (spark-defaults, ``spark-submit --conf`` or a test fixture).
+    Jobs that write (ingest, compaction, streams, quarantines) and ``DataFrame.checkpoint()`` put
+    their folders below it, so on a cluster they land on shared storage that survives the loss of
+    an executor. The setting belongs to whoever builds the session (spark-defaults,
+    ``spark-submit --conf``). Only a local session without it gets a scratch folder of its own; a
+    cluster session without it is refused, since a machine-local folder is not shared.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a shared folder (HDFS, object store) before running writing jobs"
-        )
+        master = spark.sparkContext.master or ""
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; set it to a shared folder (HDFS, object store) before running writing jobs"
+            )
+        root = tempfile.mkdtemp(prefix="taxilake-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
