@@ -32,3 +32,13 @@ def pickup_month(ts: Column) -> Column:
 def month_start(key: Column) -> Column:
     """First day of a YYYYMM key, as DATE."""
     return F.make_date((key / 100).cast("int"), (key % 100).cast("int"), F.lit(1))
+
+
+def month_token(key: Column, sep: str = "-") -> Column:
+    """Zero-padded ``YYYY<sep>MM`` token of a YYYYMM key, as used in file names ('2025-03', '2025_03')."""
+    return F.format_string(f"%04d{sep}%02d", (key / 100).cast("int"), (key % 100).cast("int"))
+
+
+def month_file_name(key: Column) -> Column:
+    """Name of the landed monthly file of a YYYYMM key: ``yellow_tripdata_YYYY-MM.parquet``."""
+    return F.concat(F.lit("yellow_tripdata_"), month_token(key, "-"), F.lit(".parquet"))

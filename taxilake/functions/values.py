@@ -16,3 +16,8 @@ def is_missing(c: Column, dtype: T.DataType) -> Column:
 
 def is_present(c: Column, dtype: T.DataType) -> Column:
     return ~is_missing(c, dtype)
+
+
+def round_seconds(c: Column) -> Column:
+    """Durations to two decimals, as run logs record them (exact halves round up)."""
+    return F.round(c, 2)

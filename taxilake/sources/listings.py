@@ -14,8 +14,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
 
     Uses the ``binaryFile`` source with only ``path``, ``length`` and ``modificationTime`` selected, so
     no file content is read; Spark lists large trees in parallel. Hidden and marker files (names
-    starting with '.' or '_') are skipped by the file index, as for any Spark scan. A missing root
-    is an empty listing.
+    starting with '.' or '_') are skipped by the file index, and zero-byte files are skipped by the
+    scan, as for any Spark read; neither holds rows. A missing root is an empty listing.
     """
     if not path_exists(spark, root):
         return spark.createDataFrame([], LISTING_SCHEMA)

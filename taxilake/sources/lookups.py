@@ -92,3 +92,20 @@ def csv_records(lines: DataFrame, line_no: str = "line_no", line: str = "line")
     return parsed.select(
         "line_no", *[F.coalesce(F.col(f"r.c{i}"), F.lit("")).alias(name) for i, name in enumerate(CSV_FIELDS)]
     )
+
+
+def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A text file as numbered physical lines ``(line_no, line)``, from 1, newline removed.
+
+    The file is read whole and split on '\\n' (a '\\r' before it stays on the line, for
+    ``csv_records`` to strip), so line numbers follow the file. Meant for lookup-sized files.
+    """
+    text = spark.read.text(path, wholetext=True)
+    lines = text.select(F.posexplode(F.split(F.col("value"), "\n")).alias("i", "line"))
+    # A final newline ends the last line rather than starting an empty one.
+    last = F.max("i").over(Window.partitionBy(F.lit(0)))
+    return (
+        lines.withColumn("__last", last)
+        .where(~((F.col("i") == F.col("__last")) & (F.col("line") == "")))
+        .select((F.col("i") + 1).cast("bigint").alias("line_no"), "line")
+    )
