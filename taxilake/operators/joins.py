@@ -23,6 +23,11 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Da
     return F.broadcast(dim) if n <= max_rows else dim
 
 
+def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows (counted once, stopping past the bound)."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
 def left_lookup(facts: DataFrame, dim: DataFrame, on: Column, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left join of facts to a lookup with unique keys; broadcast when the lookup is small."""
     return facts.join(broadcast_if_small(dim, max_rows), on=on, how="left")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.operators.dimensions import code_labels
-from taxilake.operators.joins import broadcast_if_small
+from taxilake.operators.dimensions import code_dimension, code_labels
+from taxilake.operators.joins import is_small
 from taxilake.plans.inputs import clean_trips_of, codes_of
+from taxilake.sources.lookups import read_code_entries
 from taxilake.plans.tips import LABEL_TRIP_CODES_SQL, UNLABELLED_CODES_SQL
 from taxilake.schema import CLEAN_TRIP_COLUMNS
 
@@ -21,9 +22,13 @@ def label_trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     so 1.5 matches nothing. The code lookups are broadcast after a size check, so the trips are
     never shuffled.
     """
-    codes = codes_of(spark, data_dir)
-    pay = broadcast_if_small(code_labels(codes, "payment_type", "payment_label").withColumnRenamed("code_value", "pay_value"))
-    rate = broadcast_if_small(code_labels(codes, "RatecodeID", "rate_label").withColumnRenamed("code_value", "rate_value"))
+    entries = read_code_entries(spark, data_dir)
+    codes = code_dimension(entries)
+    pay = code_labels(codes, "payment_type", "payment_label").withColumnRenamed("code_value", "pay_value")
+    rate = code_labels(codes, "RatecodeID", "rate_label").withColumnRenamed("code_value", "rate_value")
+    # Both label tables are no larger than the code lookup itself, so one count bounds both.
+    if is_small(entries):
+        pay, rate = F.broadcast(pay), F.broadcast(rate)
     trips = clean_trips_of(spark, data_dir)
     out = trips.join(pay, trips["payment_type"].cast("double") == pay["pay_value"], "left")
     out = out.join(rate, out["RatecodeID"] == rate["rate_value"], "left")
