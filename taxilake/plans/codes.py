@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.dimensions import code_dimension, code_labels
-from taxilake.operators.joins import is_small
+from taxilake.operators.joins import MAX_BROADCAST_ROWS, is_small
 from taxilake.plans.inputs import clean_trips_of, codes_of
 from taxilake.sources.lookups import read_code_entries
 from taxilake.plans.tips import LABEL_TRIP_CODES_SQL, UNLABELLED_CODES_SQL
@@ -15,7 +15,7 @@ from taxilake.schema import CLEAN_TRIP_COLUMNS
 __all__ = ["LABEL_TRIP_CODES_SQL", "UNLABELLED_CODES_SQL", "label_trip_codes", "unlabelled_codes"]
 
 
-def label_trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_trip_codes(spark: SparkSession, data_dir: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Every clean trip with the label of its payment code and of its rate code (NULL when none).
 
     Payment codes match on their whole-number value; rate codes match their numeric value exactly,
@@ -27,7 +27,7 @@ def label_trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     pay = code_labels(codes, "payment_type", "payment_label").withColumnRenamed("code_value", "pay_value")
     rate = code_labels(codes, "RatecodeID", "rate_label").withColumnRenamed("code_value", "rate_value")
     # Both label tables are no larger than the code lookup itself, so one count bounds both.
-    if is_small(entries):
+    if is_small(entries, max_broadcast_rows):
         pay, rate = F.broadcast(pay), F.broadcast(rate)
     trips = clean_trips_of(spark, data_dir)
     out = trips.join(pay, trips["payment_type"].cast("double") == pay["pay_value"], "left")
