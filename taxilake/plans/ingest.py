@@ -87,3 +87,35 @@ FROM s
 
 # Status per candidate month for the catalogued store and landed tables (no layout lacks a column there).
 INGEST_MONTHS_SQL = _ingest_months_sql()
+
+
+def ingest_landing_folder(
+    spark: SparkSession, landing_path: str, store_path: str, min_year: int = MIN_YEAR, year: int = YEAR,
+    budget_bytes: int = BUDGET_BYTES,
+) -> DataFrame:
+    """Ingest straight from a landing folder of ``yellow_tripdata_YYYY-MM.parquet`` files into a store folder.
+
+    Both folders are listed with Spark; only the months that will be loaded are read, each group of
+    files with equal footer schemas by one scan, ``source_file`` being each row's file name.
+    """
+    from taxilake.operators.layout import normalise_root
+    from taxilake.operators.months import landed_months
+    from taxilake.session import qualify
+    from taxilake.sources.listings import list_files
+    from taxilake.sources.trips import read_landed_files
+
+    landing_root = normalise_root(qualify(spark, landing_path))
+    store_root = normalise_root(qualify(spark, store_path))
+    landed = list_files(spark, landing_path)
+    stored = ingest.store_listing(spark, store_path, None, store_root)
+    plan = ingest.plan_months(
+        spark, landed, stored, store_root=store_root, landing_root=landing_root,
+        min_year=min_year, year=year, budget_bytes=budget_bytes,
+    )
+    wanted = {p.source_month for p in plan if not p.stored and p.landed and p.admitted}
+    paths = [r.path for r in landed_months(landed, landing_root).collect() if r.source_month in wanted]
+    layouts = read_landed_files(spark, paths) if paths else []
+    return ingest.ingest_months(
+        spark, layouts, landed, stored, store_path, store_root=store_root, landing_root=landing_root,
+        min_year=min_year, year=year, budget_bytes=budget_bytes,
+    )

@@ -108,3 +108,47 @@ def test_until_budget_stops_once_reached(spark, layouts):
     assert got[202511] == "loaded"
     assert got[202510] == "over_budget" and got[202509] == "over_budget" and got[202508] == "over_budget"
     assert got[202512] == "present" and got[202507] == "missing"
+
+
+def test_ingest_from_a_landing_folder(spark):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    base = tempfile.mkdtemp(prefix="landing-")
+    landing, store = f"{base}/landing", f"{base}/store"
+    import os
+
+    os.makedirs(landing)
+
+    def land(month, pc_type, pcs, drop=None):
+        n = len(pcs)
+        cols = {
+            "VendorID": pa.array([1] * n, pa.int64()),
+            "tpep_pickup_datetime": pa.array([T0] * n, pa.timestamp("us")),
+            "tpep_dropoff_datetime": pa.array([T0] * n, pa.timestamp("us")),
+            "passenger_count": pa.array(pcs, pc_type),
+            "trip_distance": pa.array([1.0] * n), "RatecodeID": pa.array([1.0] * n),
+            "PULocationID": pa.array([1] * n, pa.int64()), "DOLocationID": pa.array([2] * n, pa.int64()),
+            "payment_type": pa.array([1] * n, pa.int64()), "tip_amount": pa.array([1.5] * n),
+            "total_amount": pa.array([9.0] * n),
+        }
+        if drop:
+            del cols[drop]
+        pq.write_table(pa.table(cols), f"{landing}/yellow_tripdata_2025-{month:02d}.parquet")
+
+    land(12, pa.float64(), [1.0, 2.0])
+    land(11, pa.int64(), [1, None, 3])
+    land(10, pa.float64(), [None])
+    land(9, pa.float64(), [1.0], drop="DOLocationID")
+    with open(f"{landing}/yellow_tripdata_2025-08.parquet.tmp", "wb") as f:
+        f.write(b"partial upload")
+
+    first = {r.source_month: (r.status, r.rows_read, r.rows_kept) for r in ingest_plan.ingest_landing_folder(spark, landing, store).collect()}
+    assert first[202512] == ("loaded", 2, 2)
+    assert first[202511] == ("loaded", 3, 2)
+    assert first[202510] == ("empty", 1, 0)
+    assert first[202509] == ("rejected", None, None)
+    assert first[202508] == ("missing", None, None)
+    second = {r.source_month: r.status for r in ingest_plan.ingest_landing_folder(spark, landing, store).collect()}
+    assert second[202512] == "present" and second[202511] == "present" and second[202510] == "empty"
+    assert spark.read.parquet(store).count() == 4
