@@ -57,30 +57,27 @@ def csv_records(lines: DataFrame, line_no: str = "line_no", line: str = "line")
     Rules: comma separated; double-quote quoting, with a doubled quote inside quotes standing for one
     quote; a carriage return at the end of a line belongs to no field; empty lines are skipped; a
     missing or empty field reads as ''. Values keep their spaces and case. A quoted field may span
-    lines: a line whose running quote count is odd continues into the next, so records are formed
-    from a running parity over the lines in ``line_no`` order. Returns ``(line_no, LocationID,
-    Borough, Zone)``, ``line_no`` being the record's first line. The header is returned like any
-    other record.
-
-    The lines form one text file, so the running parity is a window in file order; this reader is
-    meant for lookup-sized files.
+    lines: a line after which a quote is still open continues into the next, so records are formed
+    from a running quote parity over the lines in ``line_no`` order (a distributed prefix sum; see
+    ``operators.ordering``). Returns ``(line_no, LocationID, Borough, Zone)``, ``line_no`` being the
+    record's first line. The header is returned like any other record.
     """
+    from taxilake.operators.ordering import running_sums
+
     stripped = lines.select(
         F.col(line_no).alias("line_no"), F.regexp_replace(F.col(line), r"\r\z", "").alias("text")
     )
     quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    w = Window.orderBy("line_no")
-    with_parity = stripped.withColumn("odd", (quotes % 2).cast("int")).withColumn(
-        "open_after", F.sum("odd").over(w.rowsBetween(Window.unboundedPreceding, 0)) % 2
-    )
+    parity = running_sums(stripped, [F.col("line_no")], {"quotes_so_far": quotes})
     # A record ends on a line after which no quote is open; records are numbered by the ends before them.
-    ends_before = F.coalesce(
-        F.sum(F.when(F.col("open_after") == 0, 1).otherwise(0)).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
+    ends = running_sums(
+        parity.withColumn("ends_here", F.when(F.col("quotes_so_far") % 2 == 0, 1).otherwise(0)),
+        [F.col("line_no")],
+        {"record": F.col("ends_here")},
+        inclusive=False,
     )
     grouped = (
-        with_parity.withColumn("record", ends_before)
-        .groupBy("record")
+        ends.groupBy("record")
         .agg(
             F.min("line_no").alias("line_no"),
             F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda s: s["text"]), "\n").alias("text"),
@@ -95,17 +92,15 @@ def csv_records(lines: DataFrame, line_no: str = "line_no", line: str = "line")
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A text file as numbered physical lines ``(line_no, line)``, from 1, newline removed.
+    """A text file as numbered physical lines ``(line_no, line)``, from 1.
 
-    The file is read whole and split on '\\n' (a '\\r' before it stays on the line, for
-    ``csv_records`` to strip), so line numbers follow the file. Meant for lookup-sized files.
+    The file is read as ordinary splittable text; within a split lines come in file order and
+    ``monotonically_increasing_id`` grows with the split's position, so numbering the lines by it
+    (a distributed global index) follows the file. Line ends ``\n``, ``\r\n`` and ``\r`` all end a
+    line, so no carriage return is left on a line.
     """
-    text = spark.read.text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split(F.col("value"), "\n")).alias("i", "line"))
-    # A final newline ends the last line rather than starting an empty one.
-    last = F.max("i").over(Window.partitionBy(F.lit(0)))
-    return (
-        lines.withColumn("__last", last)
-        .where(~((F.col("i") == F.col("__last")) & (F.col("line") == "")))
-        .select((F.col("i") + 1).cast("bigint").alias("line_no"), "line")
-    )
+    from taxilake.operators.ordering import global_index
+
+    text = spark.read.text(path).select(F.col("value").alias("line"), F.monotonically_increasing_id().alias("__pos"))
+    numbered = global_index(text, [F.col("__pos")], "__i")
+    return numbered.select((F.col("__i") + 1).cast("bigint").alias("line_no"), "line")
