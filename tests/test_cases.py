@@ -20,6 +20,7 @@ LEGACY = ("source_file string, VendorID bigint, tpep_pickup_datetime timestamp_n
 T0 = dt.datetime(2025, 3, 4, 12, 0)
 
 
+# Trips made up for the test: one valid trip per call, with the given changes.
 def trip(do, tip, **change):
     row = dict(source_file="yellow_tripdata_2025-03.parquet", VendorID=2, tpep_pickup_datetime=T0,
                tpep_dropoff_datetime=T0 + dt.timedelta(minutes=12), passenger_count=1.0, trip_distance=2.0,

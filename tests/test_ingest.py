@@ -17,6 +17,7 @@ LANDING = "/lake/landing/yellow/"
 T0 = dt.datetime(2025, 11, 3, 8, 0, 0)
 
 
+# Trips made up for the test.
 def _row(month, pc=1.0, pickup=T0, do=161):
     return (f"yellow_tripdata_2025-{month:02d}.parquet", pickup, pickup + dt.timedelta(minutes=9), pc, 2.5, 1.0, 10, do, 1, 2.0, 14.0)
 

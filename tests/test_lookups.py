@@ -83,6 +83,7 @@ def test_lookup_drift(spark, data_dir):
 
 
 def test_hand_written_csv(spark, tmp_path):
+    # Zone records made up for the test: quoting, a blank line, a negative id, a repeat and a multi-line field.
     text = [
         '"LocationID","Borough","Zone","extra"',
         '1,"EWR","first",x',

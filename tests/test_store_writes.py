@@ -16,6 +16,7 @@ SCHEMA = ("source_file string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_
           "payment_type bigint, tip_amount double, total_amount double")
 
 
+# Trips made up for the test.
 def _row(month, tip, pc=1.0):
     t = dt.datetime(2025, month, 2, 10, 0)
     return (f"yellow_tripdata_2025-{month:02d}.parquet", t, t + dt.timedelta(minutes=5), pc, 1.0, 1.0, 4, 7, 1, tip, 9.0)
