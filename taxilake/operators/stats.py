@@ -11,35 +11,32 @@ def finite(c: Column) -> Column:
 
 
 def least_squares_two(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
-    """Fit ``y = b0 + b1*x1 + b2*x2`` by least squares, in two distributed passes.
+    """Fit ``y = b0 + b1*x1 + b2*x2`` by least squares in one distributed aggregate.
 
-    Pass one computes the means (a scalar subquery), pass two the centred sums of squares and cross
-    products, from which the 2x2 normal equations are solved in closed form. Centring keeps the sums
-    well conditioned however large the values are. Returns rows ``(term, value, rows)`` for
-    ``intercept``, ``x1``, ``x2`` and ``r2`` (``1 - SSE/SST``).
+    Means, variances and covariances come from Spark's ``avg``, ``var_pop`` and ``covar_pop``, whose
+    partial states merge centred moments (numerically stable however large the values), so the
+    data is scanned once and reduced map-side. The 2x2 normal equations in centred form are then
+    solved in closed form. Returns rows ``(term, value, rows)`` for ``intercept``, ``x1``, ``x2``
+    and ``r2`` (``1 - SSE/SST``).
     """
-    means = df.select(F.struct(F.avg(y).alias("y"), F.avg(x1).alias("a"), F.avg(x2).alias("b")).alias("m")).scalar()
-    dy = F.col(y) - means.getField("y")
-    da = F.col(x1) - means.getField("a")
-    db = F.col(x2) - means.getField("b")
     s = df.agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum(da * da).alias("saa"), F.sum(db * db).alias("sbb"), F.sum(da * db).alias("sab"),
-        F.sum(da * dy).alias("say"), F.sum(db * dy).alias("sby"), F.sum(dy * dy).alias("syy"),
-        F.first(means.getField("y")).alias("my"), F.first(means.getField("a")).alias("ma"),
-        F.first(means.getField("b")).alias("mb"),
+        F.avg(y).alias("my"), F.avg(x1).alias("ma"), F.avg(x2).alias("mb"),
+        F.var_pop(x1).alias("vaa"), F.var_pop(x2).alias("vbb"), F.var_pop(y).alias("vyy"),
+        F.covar_pop(x1, x2).alias("vab"), F.covar_pop(x1, y).alias("vay"), F.covar_pop(x2, y).alias("vby"),
     )
-    det = F.col("saa") * F.col("sbb") - F.col("sab") * F.col("sab")
-    b1 = (F.col("say") * F.col("sbb") - F.col("sby") * F.col("sab")) / det
-    b2 = (F.col("sby") * F.col("saa") - F.col("say") * F.col("sab")) / det
-    solved = s.select("n", "my", "ma", "mb", "syy", "say", "sby", b1.alias("b1"), b2.alias("b2"))
+    det = F.col("vaa") * F.col("vbb") - F.col("vab") * F.col("vab")
+    b1 = (F.col("vay") * F.col("vbb") - F.col("vby") * F.col("vab")) / det
+    b2 = (F.col("vby") * F.col("vaa") - F.col("vay") * F.col("vab")) / det
+    solved = s.select("n", "my", "ma", "mb", "vyy", "vay", "vby", b1.alias("b1"), b2.alias("b2"))
     b0 = F.col("my") - F.col("b1") * F.col("ma") - F.col("b2") * F.col("mb")
-    sse = F.col("syy") - F.col("b1") * F.col("say") - F.col("b2") * F.col("sby")
+    # Per-row averages of the sums of squares: SSE/n = vyy - b1*vay - b2*vby and SST/n = vyy.
+    sse = F.col("vyy") - F.col("b1") * F.col("vay") - F.col("b2") * F.col("vby")
     terms = F.array(
         F.struct(F.lit("intercept").alias("term"), b0.alias("value")),
         F.struct(F.lit(x1).alias("term"), F.col("b1").alias("value")),
         F.struct(F.lit(x2).alias("term"), F.col("b2").alias("value")),
-        F.struct(F.lit("r2").alias("term"), (F.lit(1.0) - sse / F.col("syy")).alias("value")),
+        F.struct(F.lit("r2").alias("term"), (F.lit(1.0) - sse / F.col("vyy")).alias("value")),
     )
     return solved.select(F.explode(terms).alias("t"), F.col("n").alias("rows")).select("t.term", "t.value", "rows")
 
