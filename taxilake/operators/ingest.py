@@ -135,20 +135,24 @@ def ingest_months(
     min_year: int,
     year: int,
     budget_bytes: int,
+    unreadable_months: set[int] | None = None,
 ) -> DataFrame:
     """Load every pending, landed, admitted month; return one status row per candidate month.
 
     Status, in order of precedence: ``present`` (already stored), ``missing`` (no landed file),
     ``over_budget`` (not admitted), ``rejected`` (its layout lacks a trip column or holds an
-    unconvertible type), ``empty`` (no rows before or after cleaning), else ``loaded``. Row counts
-    are given for loaded and empty months and NULL otherwise.
+    unconvertible type, or its file is among ``unreadable_months``), ``empty`` (no rows before or
+    after cleaning), else ``loaded``. Row counts are given for loaded and empty months and NULL
+    otherwise.
     """
     plan = plan_months(
         spark, landed_listing, stored_listing, store_root=store_root, landing_root=landing_root,
         min_year=min_year, year=year, budget_bytes=budget_bytes,
     )
-    wanted = [p.source_month for p in plan if not p.stored and p.landed and p.admitted]
+    unreadable = unreadable_months or set()
+    wanted = [p.source_month for p in plan if not p.stored and p.landed and p.admitted and p.source_month not in unreadable]
     counts, rejected_months = load_months(layouts, wanted, store_path)
+    rejected_months |= unreadable
 
     out = []
     for p in plan:

@@ -96,7 +96,8 @@ def ingest_landing_folder(
     """Ingest straight from a landing folder of ``yellow_tripdata_YYYY-MM.parquet`` files into a store folder.
 
     Both folders are listed with Spark; only the months that will be loaded are read, each group of
-    files with equal footer schemas by one scan, ``source_file`` being each row's file name.
+    files with equal footer schemas by one scan, ``source_file`` being each row's file name. A file
+    whose footer cannot be read is reported as a rejected month and the others still load.
     """
     from taxilake.operators.layout import normalise_root
     from taxilake.operators.months import landed_months
@@ -113,9 +114,9 @@ def ingest_landing_folder(
         min_year=min_year, year=year, budget_bytes=budget_bytes,
     )
     wanted = {p.source_month for p in plan if not p.stored and p.landed and p.admitted}
-    paths = [r.path for r in landed_months(landed, landing_root).collect() if r.source_month in wanted]
-    layouts = read_landed_files(spark, paths) if paths else []
+    files = {r.path: r.source_month for r in landed_months(landed, landing_root).collect() if r.source_month in wanted}
+    layouts, unreadable = read_landed_files(spark, list(files)) if files else ([], [])
     return ingest.ingest_months(
         spark, layouts, landed, stored, store_path, store_root=store_root, landing_root=landing_root,
-        min_year=min_year, year=year, budget_bytes=budget_bytes,
+        min_year=min_year, year=year, budget_bytes=budget_bytes, unreadable_months={files[p] for p in unreadable},
     )

@@ -27,19 +27,26 @@ def read_trip_layouts(spark: SparkSession, data_dir: str, tables=TRIP_LAYOUT_TAB
     return [read_table(spark, data_dir, t) for t in tables]
 
 
-def read_landed_files(spark: SparkSession, paths: list[str]) -> list[DataFrame]:
+def read_landed_files(spark: SparkSession, paths: list[str]) -> tuple[list[DataFrame], list[str]]:
     """Read raw monthly files straight from a landing folder, one DataFrame per distinct footer schema.
 
     Files with equal schemas are read together by a single scan; ``source_file`` is the file's base
     name taken from the scan metadata, so the month of a row always comes from its file, never its
-    timestamps. Only footers are read on the driver (one per file), never rows.
+    timestamps. Only footers are read on the driver (one per file), never rows. Returns the frames
+    and the paths whose footer cannot be read (corrupt files, or types Spark refuses such as
+    nanosecond timestamps); those months are left to the caller to report.
     """
     by_schema: "OrderedDict[str, list[str]]" = OrderedDict()
+    unreadable = []
     for p in paths:
-        schema = spark.read.parquet(p).schema
+        try:
+            schema = spark.read.parquet(p).schema
+        except Exception:
+            unreadable.append(p)
+            continue
         by_schema.setdefault(schema.json(), []).append(p)
     frames = []
     for group in by_schema.values():
         df = spark.read.parquet(*group)
         frames.append(df.withColumn("source_file", F.col("_metadata.file_name")))
-    return frames
+    return frames, unreadable

@@ -141,7 +141,7 @@ def test_landed_files_grouped_by_schema(spark):
 
     paths = [write("2025-10", pa.float64(), [1.0, None]), write("2025-11", pa.int64(), [2, 3, 1]),
              write("2025-12", pa.float64(), [1.0])]
-    frames = read_landed_files(spark, paths)
-    assert len(frames) == 2
+    frames, unreadable = read_landed_files(spark, paths)
+    assert len(frames) == 2 and unreadable == []
     counts = {r.source_month: r["count"] for r in clean_trips(frames).groupBy("source_month").count().collect()}
     assert counts == {202510: 1, 202511: 3, 202512: 1}

@@ -143,6 +143,9 @@ def test_ingest_from_a_landing_folder(spark):
     land(9, pa.float64(), [1.0], drop="DOLocationID")
     with open(f"{landing}/yellow_tripdata_2025-08.parquet.tmp", "wb") as f:
         f.write(b"partial upload")
+    # A truncated monthly file, made up for the test.
+    with open(f"{landing}/yellow_tripdata_2025-07.parquet", "wb") as f:
+        f.write(b"PAR1 truncated")
 
     first = {r.source_month: (r.status, r.rows_read, r.rows_kept) for r in ingest_plan.ingest_landing_folder(spark, landing, store).collect()}
     assert first[202512] == ("loaded", 2, 2)
@@ -150,6 +153,7 @@ def test_ingest_from_a_landing_folder(spark):
     assert first[202510] == ("empty", 1, 0)
     assert first[202509] == ("rejected", None, None)
     assert first[202508] == ("missing", None, None)
+    assert first[202507] == ("rejected", None, None)
     second = {r.source_month: r.status for r in ingest_plan.ingest_landing_folder(spark, landing, store).collect()}
     assert second[202512] == "present" and second[202511] == "present" and second[202510] == "empty"
     assert spark.read.parquet(store).count() == 4
