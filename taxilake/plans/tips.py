@@ -1,16 +1,16 @@
-"""Tip reports: average tip by location, zone, borough, month, code and their combinations.
+"""Tip reports over the landed trip layouts of a data folder: average tip by location, zone,
+borough, month, code and their combinations.
 
 All weight every clean trip once. Labelled reports aggregate trips per fact key first and join the
-small per-key result to the dimension (see ``operators.tips``).
+small per-key result to the dimension (see ``operators.tips``). The same reports over any DataFrame
+of clean trips, such as the cleaned store, are in ``operators.tip_reports``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from taxilake.operators.dimensions import code_labels
-from taxilake.operators.tips import label, mean_from_sums, mean_tip_by, order_small, rank_order, tip_sums, with_share
+from taxilake.operators import tip_reports as reports
 from taxilake.plans.inputs import clean_trips_of, codes_of, zones_of
 from taxilake.plans.trips import CLEAN_TRIPS_SQL
 from taxilake.plans.zones import ZONES_SQL
@@ -141,25 +141,17 @@ GROUP BY role, location_id
 
 def avg_tip_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tip per drop-off location id, unmatched ids included."""
-    return mean_tip_by(clean_trips_of(spark, data_dir), "DOLocationID").select("DOLocationID", "avg_tip")
+    return reports.avg_tip_by_location(clean_trips_of(spark, data_dir))
 
 
 def avg_tip_by_pickup_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per pick-up location id."""
-    return mean_tip_by(clean_trips_of(spark, data_dir), "PULocationID")
+    return reports.avg_tip_by_pickup_location(clean_trips_of(spark, data_dir))
 
 
 def avg_tip_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean tip per drop-off id with its borough and zone, highest first (ties by id)."""
-    means = mean_tip_by(clean_trips_of(spark, data_dir), "DOLocationID")
-    labelled = label(means, zones_of(spark, data_dir), "DOLocationID", "LocationID", {"Borough": "Borough", "Zone": "Zone"})
-    return labelled.select("DOLocationID", "avg_tip", "Borough", "Zone").orderBy(*rank_order("avg_tip", "DOLocationID"))
-
-
-def _borough_means(spark: SparkSession, data_dir: str, fact_key: str) -> DataFrame:
-    sums = tip_sums(clean_trips_of(spark, data_dir), fact_key)
-    labelled = label(sums, zones_of(spark, data_dir), fact_key, "LocationID", {"Borough": "Borough"})
-    return mean_from_sums(labelled, "Borough")
+    return reports.avg_tip_by_zone(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))
 
 
 def avg_tip_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,107 +159,59 @@ def avg_tip_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unmatched drop-off ids and zones with a NULL borough form one NULL row.
     """
-    means = _borough_means(spark, data_dir, "DOLocationID").select("Borough", "avg_tip")
-    return order_small(means, rank_order("avg_tip", "Borough"))
+    return reports.avg_tip_by_borough(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))
 
 
 def avg_tip_by_pickup_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per pick-up borough, highest first."""
-    return order_small(_borough_means(spark, data_dir, "PULocationID"), rank_order("avg_tip", "Borough"))
+    return reports.avg_tip_by_pickup_borough(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))
 
 
 def avg_tip_by_borough_pair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per (pick-up borough, drop-off borough)."""
-    zones = zones_of(spark, data_dir)
-    sums = tip_sums(clean_trips_of(spark, data_dir), "PULocationID", "DOLocationID")
-    labelled = label(sums, zones, "PULocationID", "LocationID", {"Borough": "pickup_borough"})
-    labelled = label(labelled, zones, "DOLocationID", "LocationID", {"Borough": "dropoff_borough"})
-    return mean_from_sums(labelled, "pickup_borough", "dropoff_borough")
+    return reports.avg_tip_by_borough_pair(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))
 
 
 def avg_tip_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per source month, in month order."""
-    return mean_tip_by(clean_trips_of(spark, data_dir), "source_month").orderBy("source_month")
+    return reports.avg_tip_by_month(clean_trips_of(spark, data_dir))
 
 
 def avg_tip_by_borough_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per source month and drop-off borough."""
-    sums = tip_sums(clean_trips_of(spark, data_dir), "source_month", "DOLocationID")
-    labelled = label(sums, zones_of(spark, data_dir), "DOLocationID", "LocationID", {"Borough": "Borough"})
-    return mean_from_sums(labelled, "source_month", "Borough")
+    return reports.avg_tip_by_borough_and_month(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))
 
 
 def avg_tip_by_location_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per source month and drop-off id."""
-    return mean_tip_by(clean_trips_of(spark, data_dir), "source_month", "DOLocationID")
+    return reports.avg_tip_by_location_and_month(clean_trips_of(spark, data_dir))
 
 
 def trip_counts_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips per drop-off id with borough, zone and share of all trips, busiest first."""
-    counts = clean_trips_of(spark, data_dir).groupBy("DOLocationID").agg(F.count(F.lit(1)).alias("trips"))
-    labelled = label(counts, zones_of(spark, data_dir), "DOLocationID", "LocationID", {"Borough": "Borough", "Zone": "Zone"})
-    return with_share(labelled).select("DOLocationID", "Borough", "Zone", "trips", "share").orderBy(
-        *rank_order("trips", "DOLocationID")
-    )
+    return reports.trip_counts_by_zone(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))
 
 
 def top_dropoff_zones_by_tip(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The ``k`` drop-off ids with the highest mean tip (ties by id), ranked from 1.
-
-    ``orderBy().limit(k)`` plans as a distributed top-k: each task keeps its best ``k`` rows and only
-    those are merged, so the rank window runs over at most ``k`` rows.
-    """
-    top = avg_tip_by_zone(spark, data_dir).limit(k)
-    w = Window.orderBy(*rank_order("avg_tip", "DOLocationID"))
-    return top.select(F.row_number().over(w).cast("int").alias("rank"), "DOLocationID", "avg_tip", "Borough", "Zone")
+    """The ``k`` drop-off ids with the highest mean tip (ties by id), ranked from 1."""
+    return reports.top_dropoff_zones_by_tip(clean_trips_of(spark, data_dir), zones_of(spark, data_dir), k)
 
 
 def tip_ratio_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total tips over total amounts per drop-off borough; NULL ratio when the total is 0."""
-    trips = clean_trips_of(spark, data_dir)
-    sums = trips.groupBy("DOLocationID").agg(F.sum("tip_amount").alias("tip"), F.sum("total_amount").alias("total"))
-    labelled = label(sums, zones_of(spark, data_dir), "DOLocationID", "LocationID", {"Borough": "Borough"})
-    out = labelled.groupBy("Borough").agg(F.sum("tip").alias("total_tip"), F.sum("total").alias("total_amount"))
-    return out.withColumn(
-        "tip_ratio", F.when(F.col("total_amount") != 0, F.col("total_tip") / F.col("total_amount"))
-    )
-
-
-def _payment_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return code_labels(codes_of(spark, data_dir), "payment_type", "payment_label")
-
-
-def _rate_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return code_labels(codes_of(spark, data_dir), "RatecodeID", "rate_label")
+    return reports.tip_ratio_by_borough(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))
 
 
 def avg_tip_by_payment_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per payment code with its label (NULL for unknown codes)."""
-    means = mean_tip_by(clean_trips_of(spark, data_dir), "payment_type")
-    labels = _payment_labels(spark, data_dir)
-    joined = means.join(labels, means["payment_type"].cast("double") == labels["code_value"], "left")
-    return joined.select("payment_type", "payment_label", "trips", "avg_tip")
+    return reports.avg_tip_by_payment_type(clean_trips_of(spark, data_dir), codes_of(spark, data_dir))
 
 
 def avg_tip_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trip count and mean tip per rate code value with its label (1.5 and other inexact values get NULL)."""
-    means = mean_tip_by(clean_trips_of(spark, data_dir), "RatecodeID")
-    labels = _rate_labels(spark, data_dir)
-    joined = means.join(labels, means["RatecodeID"] == labels["code_value"], "left")
-    return joined.select("RatecodeID", "rate_label", "trips", "avg_tip")
+    return reports.avg_tip_by_rate_code(clean_trips_of(spark, data_dir), codes_of(spark, data_dir))
 
 
 def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips per role and location id where the id matches no zone."""
-    trips = clean_trips_of(spark, data_dir)
-    roles = trips.select(
-        F.explode(
-            F.array(
-                F.struct(F.lit("pickup").alias("role"), F.col("PULocationID").alias("location_id")),
-                F.struct(F.lit("dropoff").alias("role"), F.col("DOLocationID").alias("location_id")),
-            )
-        ).alias("r")
-    ).select("r.*")
-    counts = roles.groupBy("role", "location_id").agg(F.count(F.lit(1)).alias("trips"))
-    zones = zones_of(spark, data_dir).select(F.col("LocationID").alias("location_id"))
-    return counts.join(zones, "location_id", "left_anti").select("role", "location_id", "trips")
+    return reports.unmatched_location_ids(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))

@@ -157,3 +157,21 @@ def test_ingest_from_a_landing_folder(spark):
     second = {r.source_month: r.status for r in ingest_plan.ingest_landing_folder(spark, landing, store).collect()}
     assert second[202512] == "present" and second[202511] == "present" and second[202510] == "empty"
     assert spark.read.parquet(store).count() == 4
+
+
+def test_reports_over_the_ingested_store(spark, small_dir):
+    from taxilake.operators import tip_reports
+    from taxilake.plans.inputs import clean_trips_of, zones_of
+
+    store = tempfile.mkdtemp(prefix="store-") + "/trips"
+    loaded = [r.source_month for r in ingest_plan.ingest_months(spark, small_dir, store).collect() if r.status == "loaded"]
+    assert loaded
+    stored = spark.read.parquet(store)
+    zones = zones_of(spark, small_dir)
+    clean = clean_trips_of(spark, small_dir).where(F.col("source_month").isin(loaded))
+    got = {r.Borough: r.avg_tip for r in tip_reports.avg_tip_by_borough(stored, zones).collect()}
+    expected = {r.Borough: r.avg_tip for r in tip_reports.avg_tip_by_borough(clean, zones).collect()}
+    assert got.keys() == expected.keys() and all(abs(got[k] - expected[k]) < 1e-9 for k in got)
+    one = tip_reports.avg_tip_by_borough(stored.where(F.col("source_month") == loaded[0]), zones)
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(source_month" in plan
