@@ -4,8 +4,8 @@ The rows are range-partitioned by the sort order. Each partition computes its lo
 running sums with a window partitioned by the partition id (so a window never holds more than one
 partition), and each partition gets an offset equal to the totals of all earlier partitions. The
 offsets come from a table with one row per partition (bounded by the partition count), which is
-broadcast. The sorted rows are checkpointed first, so totals and local values are computed from
-the very same partitions even if a task is retried.
+broadcast. The sorted rows are written to the checkpoint folder first, so totals and local values
+are computed from the very same rows even if a task is retried.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from taxilake.session import checkpoint_root
+from taxilake.session import checkpoint_root, materialize
 
 
 def _sorted_with_partition(df: DataFrame, order: list) -> DataFrame:
@@ -28,7 +28,7 @@ def running_sums(df: DataFrame, order: list, values: dict[str, Column], inclusiv
     total order (ties would make the running sums depend on tie order).
     """
     rows = _sorted_with_partition(df, order)
-    rows = rows.select("*", *[v.alias(f"__v_{k}") for k, v in values.items()]).checkpoint()
+    rows = materialize(rows.select("*", *[v.alias(f"__v_{k}") for k, v in values.items()]), "running_sums")
     totals = rows.groupBy("__pid").agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in values])
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{k}").over(before), F.lit(0)).alias(f"__o_{k}") for k in values])
@@ -44,7 +44,7 @@ def global_index(df: DataFrame, order: list, name: str = "idx") -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order`` over the whole DataFrame."""
     rows = _sorted_with_partition(df, order).withColumn("__mid", F.monotonically_increasing_id())
     local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
-    fixed = rows.withColumn("__local", local).drop("__mid").checkpoint()
+    fixed = materialize(rows.withColumn("__local", local).drop("__mid"), "global_index")
     sizes = fixed.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("__pid", F.coalesce(F.sum("__n").over(w), F.lit(0)).alias("__offset"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from taxilake.operators.layout import MAX_FILE_BYTES, MIN_FILE_BYTES, size_action
 from taxilake.operators.ordering import global_index
-from taxilake.session import checkpoint_root
+from taxilake.session import checkpoint_root, materialize
 
 _EVENT = "struct<pos:bigint,sub:int,action:string,inputs:array<string>,bytes:bigint>"
 
@@ -92,7 +92,7 @@ def compaction_passes(
     """Per pass and month: files before, out-of-band files and bytes rewritten, and files after.
 
     ``files`` has ``(source_month, bytes)``. Pass 0 reports the starting layout. The loop runs one
-    small aggregate per pass over the (checkpointed) predicted file set.
+    small aggregate per pass over the predicted file set, written to the checkpoint folder per pass.
     """
     checkpoint_root(files.sparkSession)
     current = files.select("source_month", F.col("bytes").cast("bigint").alias("bytes"))
@@ -109,7 +109,8 @@ def compaction_passes(
             "outputs",
             F.when(F.col("out_of_band_bytes") > 0, F.greatest(F.lit(1), F.ceil(F.col("out_of_band_bytes") / F.lit(max_bytes))))
             .otherwise(F.lit(0)).cast("bigint"),
-        ).checkpoint()
+        )
+        summary = materialize(summary, "compaction_pass")
         reports.append(summary.select(F.lit(k).alias("pass"), "source_month", "files", "out_of_band_files", "out_of_band_bytes"))
         # Stop when nothing is out of band, or when rewriting would give the same equal-size files again.
         moving = summary.where(
@@ -126,7 +127,7 @@ def compaction_passes(
             (F.floor(F.col("out_of_band_bytes") / F.col("outputs"))
              + F.when(F.col("i") < F.col("out_of_band_bytes") % F.col("outputs"), 1).otherwise(0)).cast("bigint").alias("bytes"),
         )
-        current = kept.unionByName(rewritten).checkpoint()
+        current = materialize(kept.unionByName(rewritten), "compaction_files")
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

@@ -36,6 +36,17 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/taxilake/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a new folder below the checkpoint root and read it back.
+
+    Cuts the lineage with a single computation (``DataFrame.checkpoint`` computes its input once to
+    count it and again to save it), and the written table survives the loss of executors.
+    """
+    path = new_work_dir(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def qualify(spark: SparkSession, path: str) -> str:
     """Fully qualified form of ``path`` (such as ``file:/x`` or ``hdfs://nn/x``), as listings report it."""
     jvm = spark.sparkContext._jvm
