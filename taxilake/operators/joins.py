@@ -28,6 +28,18 @@ def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def left_lookup(facts: DataFrame, dim: DataFrame, on: Column, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left join of facts to a lookup with unique keys; broadcast when the lookup is small."""
+def left_lookup(facts: DataFrame, dim: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Left join of facts to a lookup with unique keys (``on``: column name(s) or a condition).
+
+    Every fact row is kept once; unmatched rows get NULL lookup columns. The lookup is broadcast
+    when its counted size is within ``max_rows``; otherwise Spark plans a shuffle join.
+    """
     return facts.join(broadcast_if_small(dim, max_rows), on=on, how="left")
+
+
+def label_trips(
+    trips: DataFrame, zones: DataFrame, fact_key: str, attrs: dict[str, str], max_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
+    """Add zone attributes (dimension column -> output name) to every trip by its ``fact_key`` id."""
+    dim = zones.select(F.col("LocationID").alias(fact_key), *[F.col(c).alias(a) for c, a in attrs.items()])
+    return left_lookup(trips, dim, fact_key, max_rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.cleaning import clean_trips as _clean
-from taxilake.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
+from taxilake.operators.joins import MAX_BROADCAST_ROWS, label_trips
 from taxilake.operators.stats import finite, least_squares_two, pair_key, uniform_hash
 from taxilake.operators.tips import label, with_share
 from taxilake.plans.inputs import clean_trips_of, zones_of
@@ -67,10 +67,8 @@ def approx_median_tip_by_borough(
     ``percentile_approx`` builds mergeable quantile summaries per task, so a borough holding most
     trips is still reduced map-side.
     """
-    zones = broadcast_if_small(
-        zones_of(spark, data_dir).select(F.col("LocationID").alias("DOLocationID"), "Borough"), max_broadcast_rows
-    )
-    trips = clean_trips_of(spark, data_dir).select("DOLocationID", "tip_amount").join(zones, "DOLocationID", "left")
+    trips = clean_trips_of(spark, data_dir).select("DOLocationID", "tip_amount")
+    trips = label_trips(trips, zones_of(spark, data_dir), "DOLocationID", {"Borough": "Borough"}, max_broadcast_rows)
     return trips.groupBy("Borough").agg(
         F.count(F.lit(1)).alias("trips"), F.percentile_approx("tip_amount", 0.5, accuracy).alias("median_tip")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from taxilake.operators.cleaning import complete, conform_layouts
-from taxilake.operators.joins import broadcast_if_small
+from taxilake.operators.joins import label_trips
 from taxilake.schema import CLEAN_TRIP_COLUMNS
 
 
@@ -99,10 +99,9 @@ def start_avg_tip_by_borough(
     Trips are labelled through a stream-static join with the size-checked zone dimension
     (broadcast, so arriving rows are not shuffled before the partial aggregate).
     """
-    dim = broadcast_if_small(zones.select(F.col("LocationID").alias("DOLocationID"), "Borough"))
     trips = conform_layouts(streams).where(complete()).select("DOLocationID", "tip_amount")
     running = (
-        trips.join(dim, "DOLocationID", "left")
+        label_trips(trips, zones, "DOLocationID", {"Borough": "Borough"})
         .groupBy("Borough")
         .agg(F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("tip_sum"))
     )
