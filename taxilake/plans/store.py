@@ -117,7 +117,7 @@ FROM ({CLASSIFY_FILES_SQL}) AS c
 """
 
 STORE_LAYOUT_REPORT_SQL = f"""
-SELECT source_month, COUNT(*) AS files, SUM(bytes) AS total_bytes,
+SELECT source_month, COUNT(*) AS files, CAST(SUM(bytes) AS BIGINT) AS total_bytes,
        COUNT(*) FILTER (WHERE {_ACTION_SQL} = 'merge') AS merge_files,
        COUNT(*) FILTER (WHERE {_ACTION_SQL} = 'keep') AS keep_files,
        COUNT(*) FILTER (WHERE {_ACTION_SQL} = 'split') AS split_files
