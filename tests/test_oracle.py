@@ -49,9 +49,17 @@ CASES = {
 }
 
 
+# Spark types as DuckDB names them.
+DUCK_TYPES = {"int": "INTEGER", "bigint": "BIGINT", "double": "DOUBLE", "string": "VARCHAR", "boolean": "BOOLEAN",
+              "timestamp_ntz": "TIMESTAMP"}
+
+
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_duckdb(spark, data_dir, name):
     job, sql = CASES[name]
     got = job(spark, data_dir)
+    rel = duck(data_dir).sql(sql)
+    assert got.columns == rel.columns
+    assert [DUCK_TYPES[f.dataType.simpleString()] for f in got.schema.fields] == [str(t) for t in rel.types]
     expected = duck(data_dir).execute(sql).fetchall()
     assert_same_rows(got.collect(), expected)
