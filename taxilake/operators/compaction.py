@@ -31,6 +31,24 @@ class CompactionResult:
     output_files: int
 
 
+def _arrow_uri(path: str) -> str:
+    # Hadoop writes local paths as file:/x; Arrow expects file:///x.
+    if path.startswith("file:/") and not path.startswith("file:///"):
+        return "file:///" + path[len("file:/"):].lstrip("/")
+    return path
+
+
+def arrow_can_open(path: str) -> bool:
+    """True when Arrow's file systems can reach ``path`` (local, S3, GCS, or HDFS with libhdfs)."""
+    try:
+        import pyarrow.fs as pafs
+
+        pafs.FileSystem.from_uri(_arrow_uri(path))
+        return True
+    except Exception:
+        return False
+
+
 def copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> int:
     """Copy files byte for byte, spread over Spark tasks; returns the number copied."""
     if not pairs:
@@ -113,8 +131,10 @@ def compact_dataset(
     else:
         spark.createDataFrame([], T.StructType([])).write.mode("errorifexists").parquet(output_path)
 
-    pairs = [(r.path, out_root + r.path[len(root):]) for r in keep]
-    copy_files(spark, pairs)
+    if keep and arrow_can_open(root) and arrow_can_open(out_root):
+        copy_files(spark, [(r.path, out_root + r.path[len(root):]) for r in keep])
+    elif keep:
+        rewrite_one_to_one(spark, root, [r.path for r in keep], output_path, any(r.source_month is not None for r in keep))
     return CompactionResult(
         output_path=output_path,
         kept_files=len(keep),
@@ -124,6 +144,26 @@ def compact_dataset(
     )
 
 
+def rewrite_one_to_one(spark: SparkSession, root: str, paths: list[str], output_path: str, partitioned: bool) -> None:
+    """Carry files over without a byte copy: each input file's rows become exactly one output file.
+
+    Used when the storage cannot be reached from Arrow in the tasks. Rows and values are unchanged;
+    the bytes are re-encoded.
+    """
+    # Local paths are spelled file:/x or file:///x depending on the API; compare one spelling.
+    def same_spelling(c):
+        return F.regexp_replace(c, "^file:/+", "file:/")
+
+    index = spark.createDataFrame([(p, i) for i, p in enumerate(paths)], "__path string, __pid int")
+    index = index.withColumn("__path", same_spelling(F.col("__path")))
+    rows = spark.read.option("basePath", root).parquet(*paths).withColumn("__path", same_spelling(F.col("_metadata.file_path")))
+    routed = rows.join(F.broadcast(index), "__path").drop("__path")
+    writer = routed.repartitionById(len(paths), F.col("__pid")).drop("__pid").write.mode("append").option("compression", "snappy")
+    if partitioned:
+        writer = writer.partitionBy("source_month")
+    writer.parquet(output_path)
+
+
 def compact_until_in_band(
     spark: SparkSession, input_path: str, work_path: str, min_bytes: int = MIN_FILE_BYTES,
     max_bytes: int = MAX_FILE_BYTES, max_passes: int = 5,

@@ -74,3 +74,17 @@ def test_repeat_until_in_band_stops(spark):
     assert 1 <= len(results) <= 2
     last = spark.read.parquet(results[-1].output_path)
     assert last.exceptAll(rows).count() == 0 and rows.exceptAll(last).count() == 0
+
+
+def test_one_to_one_carry_over_keeps_rows(spark):
+    from taxilake.operators.compaction import rewrite_one_to_one
+    from taxilake.session import qualify
+
+    base = tempfile.mkdtemp(prefix="compact-")
+    src, dst = f"{base}/in", f"{base}/out"
+    rows = _assorted(spark, src)
+    paths = [f"{qualify(spark, src)}/{k}" for k in _files(src)]
+    rewrite_one_to_one(spark, qualify(spark, src) + "/", paths, dst, partitioned=False)
+    out = spark.read.parquet(dst)
+    assert out.exceptAll(rows).count() == 0 and rows.exceptAll(out).count() == 0
+    assert len(_files(dst)) == len(paths)
