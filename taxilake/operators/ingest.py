@@ -27,6 +27,9 @@ from taxilake.schema import CLEAN_TRIP_COLUMNS
 from taxilake.session import qualify
 from taxilake.sources.listings import list_files, rebase_listing
 
+# Most months written by one job (see ``load_months``).
+MONTHS_PER_JOB = 24
+
 STATUS_SCHEMA = T.StructType(
     [
         T.StructField("source_month", T.IntegerType(), False),
@@ -83,7 +86,7 @@ def _layout_months(raw: DataFrame) -> DataFrame:
 
 
 def load_months(layouts: list[DataFrame], wanted: list[int], store_path: str) -> tuple[dict[int, tuple[int, int]], set[int]]:
-    """Clean and write the rows of the ``wanted`` months into the store, in one pass over the layouts.
+    """Clean and write the rows of the ``wanted`` months into the store, one pass per chunk of months.
 
     Returns rows ``(read, kept)`` per loaded month and the months whose layout cannot be conformed
     (those are not loaded). Kept rows are written partitioned by ``source_month`` with dynamic
@@ -101,11 +104,19 @@ def load_months(layouts: list[DataFrame], wanted: list[int], store_path: str) ->
     counts: dict[int, tuple[int, int]] = {m: (0, 0) for m in to_load}
     if not to_load or not good:
         return counts, rejected_months
-    rows = reduce(lambda a, b: a.unionByName(b), [conform_layout(raw) for raw in good])
-    # Only the months being loaded are read further.
-    rows = rows.where(F.col("source_month").isin(to_load))
+    conformed = reduce(lambda a, b: a.unionByName(b), [conform_layout(raw) for raw in good])
+    # Months are loaded in chunks: each write job observes two counters per month of its chunk, so
+    # the work per row stays bounded however long the backlog is.
+    for start in range(0, len(to_load), MONTHS_PER_JOB):
+        chunk = to_load[start:start + MONTHS_PER_JOB]
+        counts.update(_write_months(conformed, chunk, store_path))
+    return counts, rejected_months
+
+
+def _write_months(conformed: DataFrame, chunk: list[int], store_path: str) -> dict[int, tuple[int, int]]:
+    rows = conformed.where(F.col("source_month").isin(chunk))
     metrics = []
-    for m in to_load:
+    for m in chunk:
         this = F.col("source_month") == m
         metrics += [F.count_if(this).alias(f"read_{m}"), F.count_if(this & complete()).alias(f"kept_{m}")]
     observation = Observation("load_months")
@@ -120,7 +131,7 @@ def load_months(layouts: list[DataFrame], wanted: list[int], store_path: str) ->
         .parquet(store_path)
     )
     got = observation.get
-    return {m: (int(got[f"read_{m}"]), int(got[f"kept_{m}"])) for m in to_load}, rejected_months
+    return {m: (int(got[f"read_{m}"]), int(got[f"kept_{m}"])) for m in chunk}
 
 
 def ingest_months(
