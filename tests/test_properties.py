@@ -48,3 +48,32 @@ def test_global_index_is_rank(spark, keys, parts):
     df = spark.createDataFrame([(k,) for k in keys], "k bigint").repartition(parts)
     got = {r.k: r.i for r in global_index(df, [F.col("k")], "i").collect()}
     assert got == {k: i for i, k in enumerate(sorted(keys))}
+
+
+FIELD = st.text(alphabet=st.sampled_from(list('ab ,"\nXé-1')), max_size=6)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    rows=st.lists(st.lists(FIELD, min_size=1, max_size=4), min_size=1, max_size=8),
+    quote_all=st.booleans(),
+    crlf=st.booleans(),
+)
+def test_csv_records_match_python_csv(spark, rows, quote_all, crlf):
+    import csv
+    import io
+
+    from taxilake.sources.lookups import csv_records
+
+    buf = io.StringIO()
+    csv.writer(buf, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL, lineterminator="\n").writerows(rows)
+    text = buf.getvalue()
+    physical = text[:-1].split("\n") if text.endswith("\n") else text.split("\n")
+    if crlf:
+        # A carriage return before each line end belongs to no field.
+        physical = [p + "\r" for p in physical]
+    lines = spark.createDataFrame(list(enumerate(physical, start=1)), "line_no bigint, line string")
+    got = [tuple(r)[1:] for r in csv_records(lines).orderBy("line_no").collect()]
+    # Blank lines read as empty records and are skipped; a quoted empty field is a record.
+    expected = [tuple((r + ["", "", ""])[:3]) for r in csv.reader(io.StringIO(text)) if r]
+    assert got == expected
