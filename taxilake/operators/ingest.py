@@ -214,23 +214,22 @@ def ingest_until_budget(
     actually written. Status per candidate month: present, missing, loaded, empty, rejected or
     over_budget; ``bytes_before`` is the measured store size before the month was considered.
     """
-    results: dict[int, tuple] = {}
-    attempted: set[int] = set()
-    while True:
+    def measured_bytes() -> int:
         listing = store_listing(spark, store_path, catalogued, store_root)
-        files = layout.data_files(listing, store_root)
-        stored_bytes = int(layout.dataset_size(files).first()["total_bytes"])
-        plan = plan_months(
-            spark, landed_listing, listing, store_root=store_root, landing_root=landing_root,
-            min_year=min_year, year=year, budget_bytes=budget_bytes,
-        )
-        todo = [p.source_month for p in plan if not p.stored and p.landed and p.source_month not in attempted]
-        if not todo:
-            break
-        month = todo[0]
-        attempted.add(month)
+        return int(layout.dataset_size(layout.data_files(listing, store_root)).first()["total_bytes"])
+
+    # Which months are stored and landed does not change while loading; only the size does.
+    listing = store_listing(spark, store_path, catalogued, store_root)
+    plan = plan_months(
+        spark, landed_listing, listing, store_root=store_root, landing_root=landing_root,
+        min_year=min_year, year=year, budget_bytes=budget_bytes,
+    )
+    todo = [p.source_month for p in plan if not p.stored and p.landed]
+    results: dict[int, tuple] = {}
+    for i, month in enumerate(todo):
+        stored_bytes = measured_bytes()
         if stored_bytes >= budget_bytes:
-            for m in todo:
+            for m in todo[i:]:
                 results[m] = (m, "over_budget", stored_bytes, None, None)
             break
         counts, rejected = load_months(layouts, [month], store_path)
@@ -241,7 +240,6 @@ def ingest_until_budget(
             results[month] = (month, "loaded" if kept_n else "empty", stored_bytes, read, kept_n)
     for p in plan:
         if p.source_month not in results:
-            status = "present" if p.stored else "missing"
-            results[p.source_month] = (p.source_month, status, None, None, None)
+            results[p.source_month] = (p.source_month, "present" if p.stored else "missing", None, None, None)
     rows = sorted(results.values(), key=lambda r: -r[0])
     return spark.createDataFrame(rows, UNTIL_BUDGET_SCHEMA)
