@@ -67,3 +67,20 @@ def test_listing_of_a_real_folder(spark):
     # Hidden, marker and zero-byte files hold no rows and are not listed.
     assert rows == [("source_month=202501/a.parquet", 10)]
     assert list_files(spark, f"{folder}/missing").count() == 0
+
+
+def test_month_from_file_name_agrees_with_pattern(spark):
+    from taxilake.functions.months import MONTH_FILE_PATTERN
+
+    # File names made up for the test, valid and malformed.
+    names = ["yellow_tripdata_2025-03.parquet", "/x/yellow_tripdata_2024-13.parquet", "/x/yellow_tripdata_2024-12.parquet",
+             "green_tripdata_2025-01.parquet", "yellow_tripdata_2025-03.parquet.tmp", "yellow_tripdata_ 025-03.parquet",
+             "ayellow_tripdata_2025-03.parquet", "yellow_tripdata_2025-3.parquet", "x/ayellow_tripdata_2025-03.parquet",
+             "yellow_tripdata_2025-00.parquet", "yellow_tripdata_2025-1:.parquet", "yellow_tripdata_٢٠٢٥-03.parquet",
+             "s3://b/k/yellow_tripdata_1999-10.parquet", "", "yellow_tripdata_2025-10.parquet\n", None]
+    df = spark.createDataFrame([(n,) for n in names], "n string")
+    ym = F.regexp_extract(F.col("n"), MONTH_FILE_PATTERN, 1)
+    by_regex = F.when(ym != "", F.substring(ym, 1, 4).cast("int") * 100 + F.substring(ym, 6, 2).cast("int"))
+    rows = df.select(month_from_file_name(F.col("n")).alias("a"), by_regex.alias("b")).collect()
+    assert [r.a for r in rows] == [r.b for r in rows]
+    assert [r.a for r in rows][:3] == [202503, None, 202412]
