@@ -61,3 +61,11 @@ def write_keyed_json(lookup: DataFrame, path: str, max_entries: int = MAX_KEYED_
     )
     doc = entries.agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list("e")))).alias("value"))
     doc.coalesce(1).write.mode("errorifexists").text(path)
+
+
+def write_lookup_rows(lookup: DataFrame, path: str) -> None:
+    """Write a lookup of any size as JSON Lines, one ``{"LocationID", "borough", "zone"}`` object per
+    entry, written in parallel (the keyed single-document form is ``write_keyed_json``)."""
+    lookup.select(
+        "LocationID", F.col("Borough").alias("borough"), F.col("Zone").alias("zone")
+    ).write.mode("errorifexists").json(path)

@@ -105,3 +105,14 @@ def test_hand_written_csv(spark, tmp_path):
     assert doc["1"] == {"borough": "EWR", "zone": "later"}
     back = {tuple(r) for r in read_keyed_json(spark, out).collect()}
     assert back == got
+
+
+def test_lookup_rows_round_trip(spark, data_dir, tmp_path):
+    from taxilake.operators.lookup_build import write_lookup_rows
+    from taxilake.tables import read_table
+
+    lookup = build_lookup(read_table(spark, data_dir, "zone_source_lines"))
+    out = str(tmp_path / "rows")
+    write_lookup_rows(lookup, out)
+    back = spark.read.schema("LocationID string, borough string, zone string").json(out)
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lookup.collect()))
