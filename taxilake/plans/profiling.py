@@ -38,3 +38,39 @@ def inspect_dataset(spark: SparkSession, data_dir: str, layout: str = "current",
     return profile_rows(counts, fields, raw.columns, "raw").unionByName(
         profile_rows(counts, fields, TRIP_COLUMNS, "projected")
     )
+
+
+# The stored columns of the current layout, in table order, with the Spark type each reads as.
+CURRENT_LAYOUT_COLUMNS = [
+    ("source_file", "STRING"), ("VendorID", "INT"), ("tpep_pickup_datetime", "TIMESTAMP_NTZ"),
+    ("tpep_dropoff_datetime", "TIMESTAMP_NTZ"), ("passenger_count", "DOUBLE"), ("trip_distance", "DOUBLE"),
+    ("RatecodeID", "DOUBLE"), ("store_and_fwd_flag", "STRING"), ("PULocationID", "BIGINT"), ("DOLocationID", "BIGINT"),
+    ("payment_type", "BIGINT"), ("fare_amount", "DOUBLE"), ("extra", "DOUBLE"), ("mta_tax", "DOUBLE"),
+    ("tip_amount", "DOUBLE"), ("tolls_amount", "DOUBLE"), ("improvement_surcharge", "DOUBLE"), ("total_amount", "DOUBLE"),
+    ("congestion_surcharge", "DOUBLE"), ("Airport_fee", "DOUBLE"), ("cbd_congestion_fee", "DOUBLE"),
+]
+
+
+def _profile_sql(table: str, columns: list[tuple[str, str]], stage: str | None = None) -> str:
+    def present(name: str, dtype: str) -> str:
+        if dtype == "DOUBLE":
+            # NaN through a text round trip: DuckDB's Parquet statistics may fold isnan() on the column.
+            return f"COUNT(*) FILTER (WHERE {name} IS NOT NULL AND NOT isnan(CAST(CAST({name} AS VARCHAR) AS DOUBLE)))"
+        return f"COUNT({name})"
+
+    head = f"'{stage}' AS stage, " if stage else ""
+    parts = [
+        f"SELECT {head}CAST({pos} AS INTEGER) AS position, '{name}' AS column_name, '{dtype}' AS data_type, "
+        f"COUNT(*) AS rows, {present(name, dtype)} AS present FROM {table}"
+        for pos, (name, dtype) in enumerate(columns, start=1)
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
+PROFILE_COLUMNS_SQL = _profile_sql("trip_records", CURRENT_LAYOUT_COLUMNS)
+
+INSPECT_DATASET_SQL = (
+    _profile_sql("trip_records", CURRENT_LAYOUT_COLUMNS, "raw")
+    + "\nUNION ALL\n"
+    + _profile_sql("trip_records", [c for c in CURRENT_LAYOUT_COLUMNS if c[0] in TRIP_COLUMNS], "projected")
+)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from taxilake.plans import codes, scaling, store, tips, trips, zones
+from taxilake.plans import codes, profiling, scaling, store, tips, trips, zones
 from tests.conftest import assert_same_rows, duck
 
 CASES = {
@@ -46,6 +46,8 @@ CASES = {
     "scaling_efficiency": (scaling.scaling_efficiency, scaling.SCALING_EFFICIENCY_SQL),
     "scaling_means": (scaling.scaling_means, scaling.SCALING_MEANS_SQL),
     "scaling_model_fit": (scaling.scaling_model_fit, scaling.SCALING_MODEL_FIT_SQL),
+    "profile_columns": (profiling.profile_columns, profiling.PROFILE_COLUMNS_SQL),
+    "inspect_dataset": (lambda spark, d: profiling.inspect_dataset(spark, d, show=False), profiling.INSPECT_DATASET_SQL),
 }
 
 
