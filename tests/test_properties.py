@@ -77,3 +77,43 @@ def test_csv_records_match_python_csv(spark, rows, quote_all, crlf):
     # Blank lines read as empty records and are skipped; a quoted empty field is a record.
     expected = [tuple((r + ["", "", ""])[:3]) for r in csv.reader(io.StringIO(text)) if r]
     assert got == expected
+
+
+ID_VALUES = st.one_of(
+    st.none(), st.just(float("nan")), st.just(float("inf")), st.just(-float("inf")), st.just(3.0e9), st.just(-2147483649.0),
+    st.floats(min_value=-300, max_value=300, allow_nan=False), st.just(2147483647.0), st.just(-2147483648.0),
+)
+MONEY = st.one_of(st.none(), st.just(float("nan")), st.just(float("inf")), st.floats(min_value=-50, max_value=50, allow_nan=False))
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(st.tuples(ID_VALUES, ID_VALUES, ID_VALUES, MONEY, st.one_of(st.none(), st.integers(0, 9))),
+                     min_size=1, max_size=25))
+def test_cleaning_rules_on_the_older_layout(spark, rows):
+    import datetime as dt
+    import math
+
+    from taxilake.operators.cleaning import clean_trips
+
+    t0 = dt.datetime(2024, 7, 1, 8, 0)
+    schema = ("source_file string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+              "passenger_count bigint, trip_distance double, RatecodeID bigint, PULocationID double, DOLocationID double, "
+              "payment_type double, tip_amount double, total_amount double")
+    # Trips made up for the test in the older layout: ids and payment codes stored as doubles.
+    raw = [("yellow_tripdata_2024-07.parquet", t0, t0, pc, 1.0, 1, pu, do, pay, tip, 9.0) for pu, do, pay, tip, pc in rows]
+    got = sorted((r.PULocationID, r.DOLocationID, r.payment_type, r.tip_amount, r.passenger_count)
+                 for r in clean_trips([spark.createDataFrame(raw, schema)]).collect())
+
+    def to_int(v, bits):
+        if v is None or math.isnan(v) or math.isinf(v):
+            return None
+        t = math.trunc(v)
+        return t if -(2 ** (bits - 1)) <= t < 2 ** (bits - 1) else None
+
+    expected = []
+    for pu, do, pay, tip, pc in rows:
+        ids = (to_int(pu, 32), to_int(do, 32), to_int(pay, 64))
+        if None in ids or pc is None or tip is None or math.isnan(tip):
+            continue
+        expected.append((*ids, tip, float(pc)))
+    assert got == sorted(expected)
