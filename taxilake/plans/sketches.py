@@ -10,7 +10,7 @@ from taxilake.operators.joins import MAX_BROADCAST_ROWS, label_trips
 from taxilake.operators.stats import finite, least_squares_two, pair_key, uniform_hash
 from taxilake.operators.tips import label, with_share
 from taxilake.plans.inputs import clean_trips_of, zones_of
-from taxilake.plans.tips import _TRIPS_AND_ZONES
+from taxilake.plans.tips import TRIPS_AND_ZONES_SQL
 from taxilake.plans.trips import CLEAN_TRIPS_SQL
 from taxilake.schema import CLEAN_TRIP_COLUMNS
 from taxilake.sources.trips import read_trip_layouts
@@ -42,7 +42,7 @@ SELECT DOLocationID, COUNT(*) AS est_trips FROM clean_trips GROUP BY DOLocationI
 HAVING COUNT(*) >= 0.01 * (SELECT COUNT(*) FROM clean_trips)
 """
 
-ZONE_PAIRS_EXACT_SQL = f"""{_TRIPS_AND_ZONES}
+ZONE_PAIRS_EXACT_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT z.Borough AS pickup_borough, COUNT(*) AS trips, COUNT(DISTINCT (t.PULocationID, t.DOLocationID)) AS zone_pairs
 FROM clean_trips AS t LEFT JOIN zones AS z ON z.LocationID = t.PULocationID
 GROUP BY z.Borough

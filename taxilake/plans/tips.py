@@ -15,7 +15,8 @@ from taxilake.plans.inputs import clean_trips_of, codes_of, zones_of
 from taxilake.plans.trips import CLEAN_TRIPS_SQL
 from taxilake.plans.zones import ZONES_SQL
 
-_TRIPS_AND_ZONES = f"WITH clean_trips AS ({CLEAN_TRIPS_SQL}), zones AS ({ZONES_SQL})"
+# Common table expressions of clean trips and zones, for the statements below.
+TRIPS_AND_ZONES_SQL = f"WITH clean_trips AS ({CLEAN_TRIPS_SQL}), zones AS ({ZONES_SQL})"
 
 AVG_TIP_BY_LOCATION_SQL = f"""
 WITH clean_trips AS ({CLEAN_TRIPS_SQL})
@@ -27,28 +28,28 @@ WITH clean_trips AS ({CLEAN_TRIPS_SQL})
 SELECT PULocationID, COUNT(*) AS trips, AVG(tip_amount) AS avg_tip FROM clean_trips GROUP BY PULocationID
 """
 
-AVG_TIP_BY_ZONE_SQL = f"""{_TRIPS_AND_ZONES}
+AVG_TIP_BY_ZONE_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT DOLocationID, avg_tip, z.Borough AS Borough, z.Zone AS Zone
 FROM (SELECT DOLocationID, AVG(tip_amount) AS avg_tip FROM clean_trips GROUP BY DOLocationID) AS a
 LEFT JOIN zones AS z ON z.LocationID = a.DOLocationID
 ORDER BY avg_tip DESC, DOLocationID
 """
 
-AVG_TIP_BY_BOROUGH_SQL = f"""{_TRIPS_AND_ZONES}
+AVG_TIP_BY_BOROUGH_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT z.Borough AS Borough, AVG(t.tip_amount) AS avg_tip
 FROM clean_trips AS t LEFT JOIN zones AS z ON z.LocationID = t.DOLocationID
 GROUP BY z.Borough
 ORDER BY avg_tip DESC, Borough NULLS LAST
 """
 
-AVG_TIP_BY_PICKUP_BOROUGH_SQL = f"""{_TRIPS_AND_ZONES}
+AVG_TIP_BY_PICKUP_BOROUGH_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT z.Borough AS Borough, COUNT(*) AS trips, AVG(t.tip_amount) AS avg_tip
 FROM clean_trips AS t LEFT JOIN zones AS z ON z.LocationID = t.PULocationID
 GROUP BY z.Borough
 ORDER BY avg_tip DESC, Borough NULLS LAST
 """
 
-AVG_TIP_BY_BOROUGH_PAIR_SQL = f"""{_TRIPS_AND_ZONES}
+AVG_TIP_BY_BOROUGH_PAIR_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT p.Borough AS pickup_borough, d.Borough AS dropoff_borough, COUNT(*) AS trips, AVG(t.tip_amount) AS avg_tip
 FROM clean_trips AS t
 LEFT JOIN zones AS p ON p.LocationID = t.PULocationID
@@ -62,7 +63,7 @@ SELECT source_month, COUNT(*) AS trips, AVG(tip_amount) AS avg_tip FROM clean_tr
 ORDER BY source_month
 """
 
-AVG_TIP_BY_BOROUGH_AND_MONTH_SQL = f"""{_TRIPS_AND_ZONES}
+AVG_TIP_BY_BOROUGH_AND_MONTH_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT t.source_month AS source_month, z.Borough AS Borough, COUNT(*) AS trips, AVG(t.tip_amount) AS avg_tip
 FROM clean_trips AS t LEFT JOIN zones AS z ON z.LocationID = t.DOLocationID
 GROUP BY t.source_month, z.Borough
@@ -74,7 +75,7 @@ SELECT source_month, DOLocationID, COUNT(*) AS trips, AVG(tip_amount) AS avg_tip
 FROM clean_trips GROUP BY source_month, DOLocationID
 """
 
-TRIP_COUNTS_BY_ZONE_SQL = f"""{_TRIPS_AND_ZONES}
+TRIP_COUNTS_BY_ZONE_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT a.DOLocationID AS DOLocationID, z.Borough AS Borough, z.Zone AS Zone, a.trips AS trips,
        a.trips / (SELECT COUNT(*) FROM clean_trips) AS share
 FROM (SELECT DOLocationID, COUNT(*) AS trips FROM clean_trips GROUP BY DOLocationID) AS a
@@ -90,7 +91,7 @@ ORDER BY rank
 LIMIT 10
 """
 
-TIP_RATIO_BY_BOROUGH_SQL = f"""{_TRIPS_AND_ZONES}
+TIP_RATIO_BY_BOROUGH_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT z.Borough AS Borough, SUM(t.tip_amount) AS total_tip, SUM(t.total_amount) AS total_amount,
        CASE WHEN SUM(t.total_amount) = 0 THEN NULL ELSE SUM(t.tip_amount) / SUM(t.total_amount) END AS tip_ratio
 FROM clean_trips AS t LEFT JOIN zones AS z ON z.LocationID = t.DOLocationID
@@ -130,7 +131,7 @@ UNION ALL
 SELECT 'RatecodeID', RatecodeID, COUNT(*) FROM labelled WHERE rate_label IS NULL GROUP BY RatecodeID
 """
 
-UNMATCHED_LOCATION_IDS_SQL = f"""{_TRIPS_AND_ZONES}
+UNMATCHED_LOCATION_IDS_SQL = f"""{TRIPS_AND_ZONES_SQL}
 SELECT role, location_id, COUNT(*) AS trips FROM (
   SELECT 'pickup' AS role, PULocationID AS location_id FROM clean_trips
   UNION ALL SELECT 'dropoff', DOLocationID FROM clean_trips) AS r
