@@ -175,3 +175,24 @@ def test_reports_over_the_ingested_store(spark, small_dir):
     one = tip_reports.avg_tip_by_borough(stored.where(F.col("source_month") == loaded[0]), zones)
     plan = one._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(source_month" in plan
+
+
+def test_rerun_after_partial_load_finishes_without_duplicates(spark, layouts):
+    landed = _listing(spark, [f"{LANDING}yellow_tripdata_2025-{m:02d}.parquet" for m in (8, 9, 10, 11, 12)])
+    catalogued = _listing(spark, [f"{STORE}source_month=202512/part-0.parquet"])
+
+    def run(store, budget):
+        listing = ingest.store_listing(spark, store, catalogued, STORE)
+        return {r.source_month: r.status for r in ingest.ingest_months(
+            spark, layouts, landed, listing, store, store_root=STORE, landing_root=LANDING,
+            min_year=2025, year=2025, budget_bytes=budget).collect()}
+
+    partial = tempfile.mkdtemp(prefix="store-") + "/trips"
+    first = run(partial, 41)  # 40 catalogued bytes: only the newest pending month is admitted
+    assert first[202511] == "loaded" and first[202510] == "over_budget"
+    second = run(partial, 10**12)
+    assert second[202511] == "present" and second[202510] == "loaded"
+    whole = tempfile.mkdtemp(prefix="store-") + "/trips"
+    run(whole, 10**12)
+    a, b = spark.read.parquet(partial), spark.read.parquet(whole)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
