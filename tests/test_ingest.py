@@ -82,6 +82,7 @@ def test_statuses_and_second_run(spark, layouts):
 
 
 def test_budget_admits_the_crossing_month(spark):
+    # Pending months and sizes made up for the test.
     pending = spark.createDataFrame(
         [(202512, True, 40), (202511, True, 40), (202510, True, 40), (202509, True, 40)],
         "source_month int, landed boolean, source_bytes bigint",

@@ -17,6 +17,7 @@ from taxilake.sources.lookups import read_csv_lines, read_keyed_json, read_keyed
 
 def test_code_lookup_json(spark):
     folder = tempfile.mkdtemp(prefix="codes-")
+    # Code labels made up for the test.
     with open(f"{folder}/payment_type.json", "w") as f:
         json.dump({"0": "Flexible fare", "1": "Card", "2": "Cash"}, f, indent=4)
     rows = sorted(tuple(r) for r in read_keyed_json_codes(spark, f"{folder}/payment_type.json", "payment_type").collect())
@@ -25,6 +26,7 @@ def test_code_lookup_json(spark):
 
 def test_zone_lookup_json_with_header_entry(spark):
     folder = tempfile.mkdtemp(prefix="zones-")
+    # Zone entries made up for the test, with a leaked header entry.
     doc = {"LocationID": {"borough": "Borough", "zone": "Zone"}, "1": {"borough": "EWR", "zone": "Newark Airport"},
            "264": {"borough": "Unknown", "zone": "NV"}}
     with open(f"{folder}/zones.json", "w") as f:

@@ -55,6 +55,7 @@ def test_replace_month_only_touches_that_month(spark):
 def test_append_runs_keeps_existing_rows(spark):
     log = tempfile.mkdtemp(prefix="runlog-") + "/log"
     schema = "experiment string, workers int, run int, total_cores int, executor_memory string, time_seconds double"
+    # Timed runs made up for the test.
     first = spark.createDataFrame([("horizontal", 1, 1, 2, "2g", 110.23), ("vertical", 1, 0, 1, None, 284.02)], schema)
     append_runs(first, log)
     before = _digests(log)
