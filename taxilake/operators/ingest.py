@@ -147,6 +147,7 @@ def ingest_months(
     year: int,
     budget_bytes: int,
     unreadable_months: set[int] | None = None,
+    rollup_path: str | None = None,
 ) -> DataFrame:
     """Load every pending, landed, admitted month; return one status row per candidate month.
 
@@ -154,7 +155,8 @@ def ingest_months(
     ``over_budget`` (not admitted), ``rejected`` (its layout lacks a trip column or holds an
     unconvertible type, or its file is among ``unreadable_months``), ``empty`` (no rows before or
     after cleaning), else ``loaded``. Row counts are given for loaded and empty months and NULL
-    otherwise.
+    otherwise. With ``rollup_path``, the tip rollup of the loaded months is written there too, read
+    back from just their new store partitions.
     """
     plan = plan_months(
         spark, landed_listing, stored_listing, store_root=store_root, landing_root=landing_root,
@@ -164,6 +166,11 @@ def ingest_months(
     wanted = [p.source_month for p in plan if not p.stored and p.landed and p.admitted and p.source_month not in unreadable]
     counts, rejected_months = load_months(layouts, wanted, store_path)
     rejected_months |= unreadable
+    loaded = [m for m, (_, kept) in counts.items() if kept > 0]
+    if rollup_path and loaded:
+        from taxilake.operators.rollup import write_rollup
+
+        write_rollup(spark.read.parquet(store_path).where(F.col("source_month").isin(loaded)), rollup_path)
 
     out = []
     for p in plan:

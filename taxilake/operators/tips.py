@@ -14,9 +14,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def _pre_aggregated(df: DataFrame) -> bool:
+    return "trips" in df.columns and "tip_sum" in df.columns
+
+
+def trip_count(df: DataFrame) -> Column:
+    """Aggregate counting trips: rows of clean trips, or the ``trips`` measure of a rollup."""
+    return F.sum("trips") if _pre_aggregated(df) else F.count(F.lit(1))
+
+
+def tip_total(df: DataFrame) -> Column:
+    return F.sum("tip_sum") if _pre_aggregated(df) else F.sum("tip_amount")
+
+
+def amount_total(df: DataFrame) -> Column:
+    return F.sum("total_sum") if _pre_aggregated(df) else F.sum("total_amount")
+
+
 def tip_sums(trips: DataFrame, *keys: str) -> DataFrame:
-    """``(keys..., trips, tip_sum)`` per distinct key."""
-    return trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("tip_sum"))
+    """``(keys..., trips, tip_sum)`` per distinct key, from clean trips or from a tip rollup."""
+    return trips.groupBy(*keys).agg(trip_count(trips).alias("trips"), tip_total(trips).alias("tip_sum"))
 
 
 def label(sums: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, attrs: dict[str, str]) -> DataFrame:
@@ -37,8 +54,9 @@ def mean_from_sums(sums: DataFrame, *group: str, with_trips: bool = True) -> Dat
 
 
 def mean_tip_by(trips: DataFrame, *keys: str) -> DataFrame:
-    """``(keys..., trips, avg_tip)``: plain mean tip per fact key."""
-    return trips.groupBy(*keys).agg(F.count(F.lit(1)).alias("trips"), F.avg("tip_amount").alias("avg_tip"))
+    """``(keys..., trips, avg_tip)``: mean tip per fact key (sum over count, as ``avg`` computes it)."""
+    sums = tip_sums(trips, *keys)
+    return sums.select(*keys, "trips", (F.col("tip_sum") / F.col("trips")).alias("avg_tip"))
 
 
 def rank_order(measure: str, *tie_keys: str) -> list[Column]:

@@ -197,3 +197,26 @@ def test_rerun_after_partial_load_finishes_without_duplicates(spark, layouts):
     run(whole, 10**12)
     a, b = spark.read.parquet(partial), spark.read.parquet(whole)
     assert a.count() == b.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_ingest_refreshes_the_rollup(spark, small_dir):
+    from taxilake.operators.rollup import tip_rollup
+    from taxilake.plans.inputs import clean_trips_of
+    from taxilake.plans.store import LANDING_ROOT, STORE_ROOT
+    from taxilake.sources.trips import read_trip_layouts
+    from taxilake.tables import read_table
+
+    base = tempfile.mkdtemp(prefix="store-")
+    store, rollup = f"{base}/trips", f"{base}/rollup"
+    listing = ingest.store_listing(spark, store, read_table(spark, small_dir, "store_files"), STORE_ROOT)
+    status = ingest.ingest_months(
+        spark, read_trip_layouts(spark, small_dir), read_table(spark, small_dir, "landed_files"), listing, store,
+        store_root=STORE_ROOT, landing_root=LANDING_ROOT, min_year=2025, year=2025, budget_bytes=10**12,
+        rollup_path=rollup,
+    )
+    loaded = [r.source_month for r in status.collect() if r.status == "loaded"]
+    expected = tip_rollup(clean_trips_of(spark, small_dir).where(F.col("source_month").isin(loaded)))
+    got = spark.read.parquet(rollup).select(*expected.columns)
+    assert got.count() == expected.count()
+    joined = got.join(expected, ["source_month", "PULocationID", "DOLocationID", "payment_type", "RatecodeID", "trips"])
+    assert joined.count() == expected.count()
