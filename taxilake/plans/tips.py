@@ -216,3 +216,21 @@ def avg_tip_by_rate_code(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmatched_location_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips per role and location id where the id matches no zone."""
     return reports.unmatched_location_ids(clean_trips_of(spark, data_dir), zones_of(spark, data_dir))
+
+
+TIP_ROLLUP_SQL = f"""
+WITH clean_trips AS ({CLEAN_TRIPS_SQL})
+SELECT source_month, PULocationID, DOLocationID, payment_type, RatecodeID,
+       COUNT(*) AS trips, SUM(tip_amount) AS tip_sum, SUM(total_amount) AS total_sum
+FROM clean_trips GROUP BY source_month, PULocationID, DOLocationID, payment_type, RatecodeID
+"""
+
+
+def tip_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips reduced to counts and sums per month, zone pair, payment code and rate code.
+
+    Every tip report except the median can be answered from this table (see ``operators.rollup``).
+    """
+    from taxilake.operators.rollup import tip_rollup as rollup
+
+    return rollup(clean_trips_of(spark, data_dir))

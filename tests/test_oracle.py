@@ -47,6 +47,7 @@ CASES = {
     "scaling_means": (scaling.scaling_means, scaling.SCALING_MEANS_SQL),
     "scaling_model_fit": (scaling.scaling_model_fit, scaling.SCALING_MODEL_FIT_SQL),
     "profile_columns": (profiling.profile_columns, profiling.PROFILE_COLUMNS_SQL),
+    "tip_rollup": (tips.tip_rollup, tips.TIP_ROLLUP_SQL),
     "inspect_dataset": (lambda spark, d: profiling.inspect_dataset(spark, d, show=False), profiling.INSPECT_DATASET_SQL),
 }
 
