@@ -13,7 +13,7 @@ from taxilake.tables import read_table
 
 def ingest_months(
     spark: SparkSession, data_dir: str, store_path: str | None = None, min_year: int = MIN_YEAR, year: int = YEAR,
-    budget_bytes: int = BUDGET_BYTES,
+    budget_bytes: int = BUDGET_BYTES, rollup_path: str | None = None,
 ) -> DataFrame:
     """Resumable, size-bounded load of the landed months into the trip store; one status row per month.
 
@@ -34,6 +34,7 @@ def ingest_months(
         min_year=min_year,
         year=year,
         budget_bytes=budget_bytes,
+        rollup_path=rollup_path,
     )
 
 
@@ -91,7 +92,7 @@ INGEST_MONTHS_SQL = _ingest_months_sql()
 
 def ingest_landing_folder(
     spark: SparkSession, landing_path: str, store_path: str, min_year: int = MIN_YEAR, year: int = YEAR,
-    budget_bytes: int = BUDGET_BYTES,
+    budget_bytes: int = BUDGET_BYTES, rollup_path: str | None = None,
 ) -> DataFrame:
     """Ingest straight from a landing folder of ``yellow_tripdata_YYYY-MM.parquet`` files into a store folder.
 
@@ -119,4 +120,5 @@ def ingest_landing_folder(
     return ingest.ingest_months(
         spark, layouts, landed, stored, store_path, store_root=store_root, landing_root=landing_root,
         min_year=min_year, year=year, budget_bytes=budget_bytes, unreadable_months={files[p] for p in unreadable},
+        rollup_path=rollup_path,
     )
