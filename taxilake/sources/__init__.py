@@ -3,6 +3,7 @@
 from taxilake.sources.listings import list_files
 from taxilake.sources.lookups import (
     csv_records,
+    read_csv_lines,
     read_code_entries,
     read_keyed_json,
     read_keyed_json_codes,
@@ -14,6 +15,7 @@ from taxilake.sources.trips import read_landed_files, read_trip_layouts
 __all__ = [
     "list_files",
     "csv_records",
+    "read_csv_lines",
     "read_code_entries",
     "read_keyed_json",
     "read_keyed_json_codes",
