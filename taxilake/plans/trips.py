@@ -122,13 +122,14 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def incomplete_trip_rows(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Quarantine the rows cleaning drops, then count them per source file and first missing column.
 
-    The dropped rows, with their missing column, are written as Parquet to ``quarantine_dir`` (a new
-    folder below the checkpoint root by default) and the counts are read back from it, so the report
-    always agrees with what was quarantined.
+    The dropped rows, with their missing column, are written as Parquet partitioned by source month
+    to ``quarantine_dir`` (a new folder below the checkpoint root by default), so one month's rejects
+    can be read alone, and the counts are read back from it, so the report always agrees with what
+    was quarantined.
     """
     target = quarantine_dir or new_work_dir(spark, "quarantine")
     dropped = cleaning.incomplete_rows(read_trip_layouts(spark, data_dir))
-    dropped.write.mode("errorifexists").parquet(target)
+    dropped.write.mode("errorifexists").partitionBy("source_month").parquet(target)
     return (
         spark.read.parquet(target)
         .groupBy("source_file", "missing_column")
