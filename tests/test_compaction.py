@@ -88,3 +88,24 @@ def test_one_to_one_carry_over_keeps_rows(spark):
     out = spark.read.parquet(dst)
     assert out.exceptAll(rows).count() == 0 and rows.exceptAll(out).count() == 0
     assert len(_files(dst)) == len(paths)
+
+
+def test_partitioned_store_with_in_band_files(spark):
+    base = tempfile.mkdtemp(prefix="compact-")
+    src, dst = f"{base}/in", f"{base}/out"
+    rows = spark.range(0, 40000).select(
+        (F.col("id") % 2 + 202510).cast("int").alias("source_month"), "id", (F.col("id") * 0.5).alias("tip_amount")
+    )
+    rows.where("source_month = 202510").coalesce(1).write.partitionBy("source_month").parquet(src)
+    rows.where("source_month = 202511").repartition(8).write.mode("append").partitionBy("source_month").parquet(src)
+    before = _files(src)
+    big = max(s for s, _ in before.values())
+    result = compact_dataset(spark, src, dst, big - 1, big + 1)
+    after = _files(dst)
+    assert result.kept_files == 1 and result.output_files == math.ceil(result.rewritten_bytes / (big + 1))
+    kept = [k for k, v in before.items() if v[0] == big]
+    assert kept[0].startswith("source_month=202510/") and after[kept[0]] == before[kept[0]]
+    out = spark.read.parquet(dst).select("id", "tip_amount", "source_month")
+    expected = rows.select("id", "tip_amount", "source_month")
+    assert out.exceptAll(expected).count() == 0 and expected.exceptAll(out).count() == 0
+    assert _files(src) == before
