@@ -67,3 +67,20 @@ def test_append_runs_keeps_existing_rows(spark):
     assert rows == sorted(map(tuple, first.collect() + batch.collect()), key=str)
     append_runs(spark.createDataFrame([], schema), log)
     assert sorted(map(tuple, read_run_log(spark, log).collect()), key=str) == rows
+
+
+def test_replace_month_with_an_older_layout_batch(spark):
+    store = tempfile.mkdtemp(prefix="store-") + "/s"
+    original = spark.createDataFrame([_row(10, 1.0), _row(11, 2.0)], SCHEMA)
+    clean_trips([original]).write.partitionBy("source_month").parquet(store)
+    legacy_schema = ("source_file string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+                     "passenger_count bigint, trip_distance double, RatecodeID bigint, PULocationID double, "
+                     "DOLocationID double, payment_type double, tip_amount double, total_amount double")
+    t = dt.datetime(2025, 11, 2, 10, 0)
+    # A revised delivery made up for the test, in the older layout (ids as doubles, 7.9 truncates to 7).
+    batch = spark.createDataFrame(
+        [("yellow_tripdata_2025-11.parquet", t, t, 1, 1.0, 1, 4.0, 7.9, 1.0, 3.5, 9.0)], legacy_schema
+    )
+    assert replace_month(spark, store, 202511, [batch]) == 1
+    rows = sorted((r.source_month, r.DOLocationID, r.tip_amount) for r in spark.read.parquet(store).collect())
+    assert rows == [(202510, 7, 1.0), (202511, 7, 3.5)]
