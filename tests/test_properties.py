@@ -117,3 +117,32 @@ def test_cleaning_rules_on_the_older_layout(spark, rows):
             continue
         expected.append((*ids, tip, float(pc)))
     assert got == sorted(expected)
+
+
+PARTS = st.sampled_from(["source_month=202501", "source_month=", "source_month=2025x", "x", "_tmp", ".hid",
+                         "a.parquet", "_b.parquet", ".c.parquet", "d.parquet.crc", "e.PARQUET", "f.parquet"])
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=list(HealthCheck))
+@given(paths=st.lists(st.tuples(st.sampled_from(["/lake/warehouse/yellow_trips/", "/lake/warehouse/other/", "/lake/"]),
+                                st.lists(PARTS, min_size=1, max_size=3)), min_size=1, max_size=30))
+def test_data_file_rule(spark, paths):
+    import datetime as dt
+    import re
+
+    from taxilake.operators.layout import data_files
+
+    root = "/lake/warehouse/yellow_trips/"
+    full = sorted({r + "/".join(parts) for r, parts in paths})
+
+    def is_data_file(p):
+        if not p.startswith(root):
+            return False
+        parts = p[len(root):].split("/")
+        if len(parts) == 2 and not re.fullmatch(r"source_month=[0-9]+", parts[0]):
+            return False
+        return len(parts) in (1, 2) and not any(x.startswith(("_", ".")) for x in parts) and parts[-1].endswith(".parquet")
+
+    listing = spark.createDataFrame([(p, 1, dt.datetime(2026, 1, 1)) for p in full], "path string, bytes bigint, modified_at timestamp_ntz")
+    got = sorted(r.path for r in data_files(listing, root).collect())
+    assert got == [p for p in full if is_data_file(p)]
