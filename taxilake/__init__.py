@@ -8,7 +8,8 @@ The package is organised by role:
 * ``plans``     end-to-end jobs, one function per report, each taking ``(spark, data_dir)``;
 * ``streaming`` Structured Streaming versions of ingest and the running reports.
 
-Every operator returns a lazy DataFrame; nothing collects fact rows to the driver.
+Every operator returns a lazy DataFrame; nothing collects fact rows to the driver. Tip reports run
+over clean trips, the cleaned month-partitioned store, or a tip rollup of either.
 """
 
 __version__ = "0.1.0"
