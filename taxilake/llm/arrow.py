@@ -14,17 +14,20 @@ def text_bytes(column: str) -> Column:
     return F.col(column).cast("string").cast("binary")
 
 
-def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, function: Callable[[pa.RecordBatch], dict | None], schema: str, part_bytes: int | None = None) -> DataFrame:
     """Apply ``function`` to every Arrow batch of ``df``; it returns the output columns by name.
 
-    A task holds one batch at a time, so its memory does not depend on the size of the table.
+    A task holds one batch at a time, so its memory does not depend on the size of the table. Functions that
+    need many times the memory of their input get it in parts of about ``part_bytes``.
     """
     names = [part.split()[0] for part in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows and (out := function(batch)):
-                yield pa.RecordBatch.from_arrays([_array(out[n]) for n in names], names=names)
+            rows = max(batch.num_rows * part_bytes // max(batch.nbytes, 1), 1) if part_bytes else max(batch.num_rows, 1)
+            for start in range(0, batch.num_rows, rows):
+                if out := function(batch.slice(start, rows)):
+                    yield pa.RecordBatch.from_arrays([_array(out[n]) for n in names], names=names)
 
     return df.mapInArrow(run, schema)
 
