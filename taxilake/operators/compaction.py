@@ -11,14 +11,15 @@ task routes every row exactly as before. The input folder is never modified.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from taxilake.operators.layout import MAX_FILE_BYTES, MIN_FILE_BYTES, classify, data_files, normalise_root
-from taxilake.session import path_exists, qualify
+from taxilake.functions.paths import below_root
+from taxilake.operators.layout import MAX_FILE_BYTES, MIN_FILE_BYTES, classify, normalise_root
+from taxilake.session import materialize, path_exists, qualify, rename
 from taxilake.sources.listings import list_files
 
 
@@ -31,24 +32,6 @@ class CompactionResult:
     output_files: int
 
 
-def _arrow_uri(path: str) -> str:
-    # Hadoop writes local paths as file:/x; Arrow expects file:///x.
-    if path.startswith("file:/") and not path.startswith("file:///"):
-        return "file:///" + path[len("file:/"):].lstrip("/")
-    return path
-
-
-def arrow_can_open(path: str) -> bool:
-    """True when Arrow's file systems can reach ``path`` (local, S3, GCS, or HDFS with libhdfs)."""
-    try:
-        import pyarrow.fs as pafs
-
-        pafs.FileSystem.from_uri(_arrow_uri(path))
-        return True
-    except Exception:
-        return False
-
-
 def copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> int:
     """Copy files byte for byte, spread over Spark tasks; returns the number copied."""
     if not pairs:
@@ -75,10 +58,21 @@ def copy_files(spark: SparkSession, pairs: list[tuple[str, str]]) -> int:
                 sizes.append(dst_fs.get_file_info(dst_path).size)
             yield pd.DataFrame({"dst": pdf["dst"], "bytes": sizes})
 
-    df = spark.createDataFrame(pairs, "src string, dst string").repartition(min(len(pairs), 256))
+    df = spark.createDataFrame(pairs, "src string, dst string").repartition(len(pairs))
     return df.mapInPandas(copy_batches, "dst string, bytes bigint").count()
 
 
+def stored_files(listing: DataFrame, root: str) -> DataFrame:
+    """Every non-empty Parquet file that Spark reads below ``root``: ``path``, ``bytes`` and its ``folder``.
+
+    Any partition folder counts, also the one of NULL values; names starting with '_' or '.' do not.
+    """
+    below = below_root(F.col("path"), root)
+    visible = below.rlike(r"\.parquet\z") & ~below.rlike(r"(^|/)[_.]") & (F.col("bytes") > 0)
+    folder = F.regexp_replace(below, r"[^/]*\z", "")
+    return listing.where(F.coalesce(visible, F.lit(False))).select("path", "bytes", folder.alias("folder"))
+
+
 def compact_dataset(
     spark: SparkSession,
     input_path: str,
@@ -86,107 +80,53 @@ def compact_dataset(
     min_bytes: int = MIN_FILE_BYTES,
     max_bytes: int = MAX_FILE_BYTES,
 ) -> CompactionResult:
-    """Write a compacted copy of the Parquet dataset at ``input_path`` into the new folder ``output_path``."""
+    """Write a compacted copy of the Parquet dataset at ``input_path`` into the new folder ``output_path``.
+
+    One partition folder is rewritten after the other, so the driver holds the file names of one at a
+    time. The copy is built under another name next to ``output_path`` and renamed when it is complete, so
+    a run that stops early leaves nothing that looks finished.
+    """
     if path_exists(spark, output_path):
         raise FileExistsError(f"{output_path} exists; compaction writes into a new folder")
     root = normalise_root(qualify(spark, input_path))
-    out_root = normalise_root(qualify(spark, output_path))
-    files = classify(data_files(list_files(spark, input_path), root), min_bytes, max_bytes)
-    listed = files.select("path", "bytes", "source_month", "action").collect()
-    keep = [r for r in listed if r.action == "keep"]
-    # Zero-byte entries hold no rows (and are not readable Parquet); they are simply not carried over.
-    rewrite = [r for r in listed if r.action != "keep" and r.bytes > 0]
-
-    groups: dict[int | None, list] = {}
-    for r in rewrite:
-        groups.setdefault(r.source_month, []).append(r)
-    plan = []
-    offset = 0
-    for month in sorted(groups, key=lambda m: (m is None, m)):
-        n = max(1, math.ceil(sum(r.bytes for r in groups[month]) / max_bytes))
-        plan.append((month, offset, n))
-        offset += n
-    total = offset
-
-    if rewrite:
-        rows = spark.read.option("basePath", root).parquet(*[r.path for r in rewrite])
-        partitioned = any(m is not None for m in groups)
-        by_month = {m: (o, n) for m, o, n in plan}
-        ident = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-        if partitioned:
-            month_col = F.col("source_month")
-            start = F.lit(0)
-            count = F.lit(1)
-            for m, (o, n) in by_month.items():
-                start = F.when(month_col == m, F.lit(o)).otherwise(start)
-                count = F.when(month_col == m, F.lit(n)).otherwise(count)
-            pid = (start + F.pmod(ident, count)).cast("int")
-        else:
-            pid = F.pmod(ident, F.lit(total)).cast("int")
-        routed = rows.repartitionById(total, pid)
-        writer = routed.write.mode("errorifexists").option("compression", "snappy")
-        if partitioned:
-            writer = writer.partitionBy("source_month")
-        writer.parquet(output_path)
-    else:
-        spark.createDataFrame([], T.StructType([])).write.mode("errorifexists").parquet(output_path)
-
-    if keep and arrow_can_open(root) and arrow_can_open(out_root):
-        copy_files(spark, [(r.path, out_root + r.path[len(root):]) for r in keep])
-    elif keep:
-        rewrite_one_to_one(spark, root, [r.path for r in keep], output_path, any(r.source_month is not None for r in keep))
-    return CompactionResult(
-        output_path=output_path,
-        kept_files=len(keep),
-        rewritten_files=len(rewrite),
-        rewritten_bytes=sum(r.bytes for r in rewrite),
-        output_files=total,
-    )
-
-
-def rewrite_one_to_one(spark: SparkSession, root: str, paths: list[str], output_path: str, partitioned: bool) -> None:
-    """Carry files over without a byte copy: each input file's rows become exactly one output file.
-
-    Used when the storage cannot be reached from Arrow in the tasks. Rows and values are unchanged;
-    the bytes are re-encoded.
-    """
-    # Local paths are spelled file:/x or file:///x depending on the API; compare one spelling.
-    def same_spelling(c):
-        return F.regexp_replace(c, "^file:/+", "file:/")
-
-    index = spark.createDataFrame([(p, i) for i, p in enumerate(paths)], "__path string, __pid int")
-    index = index.withColumn("__path", same_spelling(F.col("__path")))
-    rows = spark.read.option("basePath", root).parquet(*paths).withColumn("__path", same_spelling(F.col("_metadata.file_path")))
-    routed = rows.join(F.broadcast(index), "__path").drop("__path")
-    writer = routed.repartitionById(len(paths), F.col("__pid")).drop("__pid").write.mode("append").option("compression", "snappy")
-    if partitioned:
-        writer = writer.partitionBy("source_month")
-    writer.parquet(output_path)
+    staging = f"{output_path.rstrip('/')}.incomplete-{uuid.uuid4().hex[:12]}"
+    out_root = normalise_root(qualify(spark, staging))
+    files = materialize(classify(stored_files(list_files(spark, input_path), root), min_bytes, max_bytes), "compaction-files")
+    result = CompactionResult(output_path, 0, 0, 0, 0)
+    for folder in [r.folder for r in files.select("folder").distinct().orderBy("folder").collect()]:
+        listed = files.where(F.col("folder") == folder).collect()
+        keep = [r.path for r in listed if r.action == "keep"]
+        rewrite = [r for r in listed if r.action != "keep"]
+        if rewrite:
+            size = sum(r.bytes for r in rewrite)
+            outputs = math.ceil(size / max_bytes)
+            rows = spark.read.parquet(*[r.path for r in rewrite])
+            part = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(outputs)).cast("int")
+            rows.repartitionById(outputs, part).write.mode("append").option("compression", "snappy").parquet(out_root + folder)
+            result.rewritten_files += len(rewrite)
+            result.rewritten_bytes += size
+            result.output_files += outputs
+        result.kept_files += copy_files(spark, [(path, out_root + path[len(root):]) for path in keep])
+    if not result.kept_files + result.rewritten_files:
+        spark.read.parquet(input_path).limit(0).write.parquet(staging)
+    rename(spark, staging, output_path)
+    return result
 
 
 def compact_until_in_band(
-    spark: SparkSession, input_path: str, work_path: str, min_bytes: int = MIN_FILE_BYTES,
-    max_bytes: int = MAX_FILE_BYTES, max_passes: int = 5,
+    spark: SparkSession, input_path: str, work_path: str, min_bytes: int = MIN_FILE_BYTES, max_bytes: int = MAX_FILE_BYTES
 ) -> list[CompactionResult]:
     """Repeat ``compact_dataset`` passes (each into ``work_path/pass-<k>``) until every data file is in
-    band, a pass changes nothing, or ``max_passes`` is reached. Returns one result per pass run."""
+    band or a pass would change nothing. Returns one result per pass run."""
     results: list[CompactionResult] = []
     current = input_path
-    for k in range(1, max_passes + 1):
+    while True:
         root = normalise_root(qualify(spark, current))
-        files = classify(data_files(list_files(spark, current), root), min_bytes, max_bytes)
-        groups = (
-            files.where((F.col("action") != "keep") & (F.col("bytes") > 0))
-            .groupBy("source_month")
-            .agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
-            .collect()
-        )
-        if not groups:
-            break
-        # A pass that would rewrite k files into k files changes nothing.
-        if all(g.files == max(1, math.ceil(g.bytes / max_bytes)) for g in groups) and results:
-            break
-        result = compact_dataset(spark, current, f"{work_path.rstrip('/')}/pass-{k}", min_bytes, max_bytes)
-        results.append(result)
-        current = result.output_path
-    return results
+        files = classify(stored_files(list_files(spark, current), root), min_bytes, max_bytes)
+        groups = files.where(F.col("action") != "keep").groupBy("folder").agg(F.count(F.lit(1)).alias("files"), F.sum("bytes").alias("bytes"))
+        # A pass that would rewrite k files into k files of equal size changes nothing.
+        changing = groups if not results else groups.where(F.col("files") != F.ceil(F.col("bytes") / max_bytes))
+        if not changing.limit(1).count():
+            return results
+        results.append(compact_dataset(spark, current, f"{work_path.rstrip('/')}/pass-{len(results) + 1}", min_bytes, max_bytes))
+        current = results[-1].output_path

@@ -60,3 +60,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a new name, which must not exist yet."""
+    source, target = (spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in (path, new_path))
+    if not source.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).rename(source, target):
+        raise OSError(f"cannot rename {path} to {new_path}")
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory())

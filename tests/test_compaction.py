@@ -70,24 +70,42 @@ def test_repeat_until_in_band_stops(spark):
     base = tempfile.mkdtemp(prefix="compact-")
     src = f"{base}/in"
     rows = _assorted(spark, src)
-    results = compact_until_in_band(spark, src, f"{base}/passes", 10**9, 2 * 10**9, max_passes=5)
+    results = compact_until_in_band(spark, src, f"{base}/passes", 10**9, 2 * 10**9)
     assert 1 <= len(results) <= 2
     last = spark.read.parquet(results[-1].output_path)
     assert last.exceptAll(rows).count() == 0 and rows.exceptAll(last).count() == 0
 
 
-def test_one_to_one_carry_over_keeps_rows(spark):
-    from taxilake.operators.compaction import rewrite_one_to_one
-    from taxilake.session import qualify
+def test_rows_without_a_month_are_kept(spark):
+    base = tempfile.mkdtemp(prefix="compact-")
+    rows = spark.range(3000).select("id", F.when(F.col("id") % 2 == 0, F.lit(202501)).alias("source_month"))
+    rows.repartition(5).write.partitionBy("source_month").parquet(f"{base}/in")
+    compact_dataset(spark, f"{base}/in", f"{base}/out", 10**9, 2 * 10**9)
+    out = spark.read.parquet(f"{base}/out")
+    assert out.count() == 3000 and out.where("source_month is null").count() == 1500
+
 
+def test_dataset_within_the_band_is_copied(spark):
     base = tempfile.mkdtemp(prefix="compact-")
-    src, dst = f"{base}/in", f"{base}/out"
-    rows = _assorted(spark, src)
-    paths = [f"{qualify(spark, src)}/{k}" for k in _files(src)]
-    rewrite_one_to_one(spark, qualify(spark, src) + "/", paths, dst, partitioned=False)
-    out = spark.read.parquet(dst)
-    assert out.exceptAll(rows).count() == 0 and rows.exceptAll(out).count() == 0
-    assert len(_files(dst)) == len(paths)
+    spark.range(3000).repartition(3).write.parquet(f"{base}/in")
+    result = compact_dataset(spark, f"{base}/in", f"{base}/out", 1, 10**9)
+    assert (result.kept_files, result.output_files) == (3, 0) and _files(f"{base}/out") == _files(f"{base}/in")
+
+
+def test_a_stopped_run_leaves_no_output(spark, monkeypatch):
+    from taxilake.operators import compaction
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    base = tempfile.mkdtemp(prefix="compact-")
+    _assorted(spark, f"{base}/in")
+    monkeypatch.setattr(compaction, "copy_files", stop)
+    try:
+        compact_dataset(spark, f"{base}/in", f"{base}/out", 1, 10**4)
+    except RuntimeError:
+        pass
+    assert not os.path.exists(f"{base}/out")
 
 
 def test_partitioned_store_with_in_band_files(spark):
