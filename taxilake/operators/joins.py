@@ -1,45 +1,20 @@
-"""Join helpers with an explicit size check before broadcasting.
+"""Joins of trips to lookups.
 
-A dimension is broadcast only after its row count has been measured and found below a bound; beyond
-the bound the join is left to Spark's shuffle join, where adaptive execution splits skewed
-partitions (a single drop-off id can hold a tenth of all trips).
+Spark broadcasts a lookup when its size in bytes is below ``spark.sql.autoBroadcastJoinThreshold``, and
+otherwise shuffles both sides, where adaptive execution splits skewed partitions (a single drop-off id can
+hold a tenth of all trips).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
 
+def label_trips(trips: DataFrame, zones: DataFrame, fact_key: str, attrs: dict[str, str]) -> DataFrame:
+    """Add zone attributes (dimension column -> output name) to every trip by its ``fact_key`` id.
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(dim)`` when it holds at most ``max_rows`` rows, else ``dim`` unchanged.
-
-    Counts the dimension once (a small job over a lookup-sized input).
+    Every trip is kept once; unmatched trips get NULL attributes. Zone ids must be unique.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else dim
-
-
-def is_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows (counted once, stopping past the bound)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def left_lookup(facts: DataFrame, dim: DataFrame, on, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Left join of facts to a lookup with unique keys (``on``: column name(s) or a condition).
-
-    Every fact row is kept once; unmatched rows get NULL lookup columns. The lookup is broadcast
-    when its counted size is within ``max_rows``; otherwise Spark plans a shuffle join.
-    """
-    return facts.join(broadcast_if_small(dim, max_rows), on=on, how="left")
-
-
-def label_trips(
-    trips: DataFrame, zones: DataFrame, fact_key: str, attrs: dict[str, str], max_rows: int = MAX_BROADCAST_ROWS
-) -> DataFrame:
-    """Add zone attributes (dimension column -> output name) to every trip by its ``fact_key`` id."""
     dim = zones.select(F.col("LocationID").alias(fact_key), *[F.col(c).alias(a) for c, a in attrs.items()])
-    return left_lookup(trips, dim, fact_key, max_rows)
+    return trips.join(dim, fact_key, "left")

@@ -2,15 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.sources.lookups import csv_records
 
-# Largest lookup, in entries, that is exported as one JSON object (one document, one writer).
-MAX_KEYED_JSON_ENTRIES = 5_000_000
-
-
 def data_records(lines: DataFrame) -> DataFrame:
     """CSV records after the header: the first non-blank record is the header and is skipped."""
     records = csv_records(lines)
@@ -43,24 +39,20 @@ def lookup_conflicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_keyed_json(lookup: DataFrame, path: str, max_entries: int = MAX_KEYED_JSON_ENTRIES) -> None:
+def write_keyed_json(lookup: DataFrame, path: str) -> None:
     """Write ``{LocationID: {"borough": ..., "zone": ...}, ...}`` as one JSON document in ``path``.
 
-    A keyed object is a single document and so has a single writer; the entry count is checked
-    first and larger lookups are refused (write them with ``DataFrame.write.json`` as rows instead).
+    A keyed object is a single document and so has a single writer, which writes one entry per line in
+    key order and sorts on disk where memory does not suffice.
     Keys must be unique (``build_lookup`` guarantees it).
     """
-    n = lookup.limit(max_entries + 1).count()
-    if n > max_entries:
-        raise ValueError(f"lookup has more than {max_entries} entries; too large for one keyed JSON document")
-    entries = lookup.select(
-        F.struct(
-            F.col("LocationID").alias("key"),
-            F.struct(F.col("Borough").alias("borough"), F.col("Zone").alias("zone")).alias("value"),
-        ).alias("e")
-    )
-    doc = entries.agg(F.to_json(F.map_from_entries(F.array_sort(F.collect_list("e")))).alias("value"))
-    doc.coalesce(1).write.mode("errorifexists").text(path)
+    value = F.to_json(F.struct(F.col("Borough").alias("borough"), F.col("Zone").alias("zone")))
+    name = F.get_json_object(F.to_json(F.struct(F.array("LocationID").alias("k"))), "$.k")  # '["id"]', escaped as JSON
+    before = F.lag("LocationID").over(Window.orderBy("LocationID"))
+    line = F.concat(F.when(before.isNull(), "{").otherwise(","), F.regexp_extract(name, r"(?s)^\[(.*)\]\z", 1), F.lit(":"), value)
+    lines = lookup.select("LocationID", line.alias("value"))
+    end = lookup.agg(F.when(F.count(F.lit(1)) == 0, "{}").otherwise("}").alias("value")).select(F.lit(1).alias("last"), F.lit(None).cast("string").alias("LocationID"), "value")
+    lines.select(F.lit(0).alias("last"), "LocationID", "value").union(end).coalesce(1).sortWithinPartitions("last", "LocationID").select("value").write.mode("errorifexists").text(path)
 
 
 def write_lookup_rows(lookup: DataFrame, path: str) -> None:

@@ -50,6 +50,7 @@ def profile(df: DataFrame) -> DataFrame:
 
 
 def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` stored rows: ordered by file and row position, planned as a distributed top-n."""
-    ordered = df.select("*", F.col("_metadata.file_path").alias("__f"), F.col("_metadata.row_index").alias("__r"))
-    return ordered.orderBy("__f", "__r").limit(n).drop("__f", "__r")
+    """The first ``n`` stored rows of the first file of a table; no other file is read."""
+    first = min(df.inputFiles(), default=None)
+    rows = df.sparkSession.read.schema(df.schema).parquet(first) if first else df
+    return rows.orderBy("_metadata.row_index").limit(n) if first else rows.limit(n)

@@ -17,7 +17,7 @@ def least_squares_two(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
     partial states merge centred moments (numerically stable however large the values), so the
     data is scanned once and reduced map-side. The 2x2 normal equations in centred form are then
     solved in closed form. Returns rows ``(term, value, rows)`` for ``intercept``, ``x1``, ``x2``
-    and ``r2`` (``1 - SSE/SST``).
+    and ``r2`` (``1 - SSE/SST``), NULL where the rows do not determine them.
     """
     s = df.agg(
         F.count(F.lit(1)).alias("n"),
@@ -26,8 +26,8 @@ def least_squares_two(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
         F.covar_pop(x1, x2).alias("vab"), F.covar_pop(x1, y).alias("vay"), F.covar_pop(x2, y).alias("vby"),
     )
     det = F.col("vaa") * F.col("vbb") - F.col("vab") * F.col("vab")
-    b1 = (F.col("vay") * F.col("vbb") - F.col("vby") * F.col("vab")) / det
-    b2 = (F.col("vby") * F.col("vaa") - F.col("vay") * F.col("vab")) / det
+    b1 = F.try_divide(F.col("vay") * F.col("vbb") - F.col("vby") * F.col("vab"), det)
+    b2 = F.try_divide(F.col("vby") * F.col("vaa") - F.col("vay") * F.col("vab"), det)
     solved = s.select("n", "my", "ma", "mb", "vyy", "vay", "vby", b1.alias("b1"), b2.alias("b2"))
     b0 = F.col("my") - F.col("b1") * F.col("ma") - F.col("b2") * F.col("mb")
     # Per-row averages of the sums of squares: SSE/n = vyy - b1*vay - b2*vby and SST/n = vyy.
@@ -36,7 +36,7 @@ def least_squares_two(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
         F.struct(F.lit("intercept").alias("term"), b0.alias("value")),
         F.struct(F.lit(x1).alias("term"), F.col("b1").alias("value")),
         F.struct(F.lit(x2).alias("term"), F.col("b2").alias("value")),
-        F.struct(F.lit("r2").alias("term"), (F.lit(1.0) - sse / F.col("vyy")).alias("value")),
+        F.struct(F.lit("r2").alias("term"), (F.lit(1.0) - F.try_divide(sse, F.col("vyy"))).alias("value")),
     )
     return solved.select(F.explode(terms).alias("t"), F.col("n").alias("rows")).select("t.term", "t.value", "rows")
 

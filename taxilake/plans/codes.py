@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.dimensions import code_dimension, code_labels
-from taxilake.operators.joins import MAX_BROADCAST_ROWS, is_small
 from taxilake.plans.inputs import clean_trips_of, codes_of
 from taxilake.sources.lookups import read_code_entries
 from taxilake.plans.tips import LABEL_TRIP_CODES_SQL, UNLABELLED_CODES_SQL
@@ -15,20 +14,16 @@ from taxilake.schema import CLEAN_TRIP_COLUMNS
 __all__ = ["LABEL_TRIP_CODES_SQL", "UNLABELLED_CODES_SQL", "label_trip_codes", "unlabelled_codes"]
 
 
-def label_trip_codes(spark: SparkSession, data_dir: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def label_trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean trip with the label of its payment code and of its rate code (NULL when none).
 
     Payment codes match on their whole-number value; rate codes match their numeric value exactly,
-    so 1.5 matches nothing. The code lookups are broadcast after a size check, so the trips are
-    never shuffled.
+    so 1.5 matches nothing.
     """
     entries = read_code_entries(spark, data_dir)
     codes = code_dimension(entries)
     pay = code_labels(codes, "payment_type", "payment_label").withColumnRenamed("code_value", "pay_value")
     rate = code_labels(codes, "RatecodeID", "rate_label").withColumnRenamed("code_value", "rate_value")
-    # Both label tables are no larger than the code lookup itself, so one count bounds both.
-    if is_small(entries, max_broadcast_rows):
-        pay, rate = F.broadcast(pay), F.broadcast(rate)
     trips = clean_trips_of(spark, data_dir)
     out = trips.join(pay, trips["payment_type"].cast("double") == pay["pay_value"], "left")
     out = out.join(rate, out["RatecodeID"] == rate["rate_value"], "left")
@@ -38,17 +33,11 @@ def label_trip_codes(spark: SparkSession, data_dir: str, max_broadcast_rows: int
 def unlabelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payment and rate code values on clean trips that have no label, with their trip counts.
 
-    Trips are counted per code value first (a map-side combine), and only the distinct values are
-    checked against the lookups.
+    One scan counts the trips per pair of codes; only these counts are split and matched with the labels.
     """
-    trips = clean_trips_of(spark, data_dir)
     codes = codes_of(spark, data_dir)
-    pay = trips.groupBy(F.col("payment_type").cast("double").alias("code_value")).agg(F.count(F.lit(1)).alias("trips"))
-    rate = trips.groupBy(F.col("RatecodeID").alias("code_value")).agg(F.count(F.lit(1)).alias("trips"))
-    pay = pay.join(code_labels(codes, "payment_type", "label"), "code_value", "left_anti").select(
-        F.lit("payment_type").alias("code_set"), "code_value", "trips"
-    )
-    rate = rate.join(code_labels(codes, "RatecodeID", "label"), "code_value", "left_anti").select(
-        F.lit("RatecodeID").alias("code_set"), "code_value", "trips"
-    )
-    return pay.unionByName(rate)
+    pairs = clean_trips_of(spark, data_dir).groupBy("payment_type", "RatecodeID").agg(F.count(F.lit(1)).alias("trips"))
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias("code_set"), F.col(c).cast("double").alias("code_value")) for c in ("payment_type", "RatecodeID")]))
+    counts = pairs.select(each.alias("c"), "trips").groupBy("c.code_set", "c.code_value").agg(F.sum("trips").alias("trips"))
+    labels = [code_labels(codes, c, "label").select(F.lit(c).alias("code_set"), "code_value", F.lit(True).alias("labelled")) for c in ("payment_type", "RatecodeID")]
+    return counts.join(labels[0].union(labels[1]), ["code_set", "code_value"], "left").where("labelled is null").select("code_set", "code_value", "trips")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.cleaning import clean_trips as _clean
-from taxilake.operators.joins import MAX_BROADCAST_ROWS, label_trips
+from taxilake.operators.joins import label_trips
 from taxilake.operators.stats import finite, least_squares_two, pair_key, uniform_hash
 from taxilake.operators.tips import label, with_share
 from taxilake.plans.inputs import clean_trips_of, zones_of
@@ -59,16 +59,16 @@ def tip_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_tip_by_borough(
-    spark: SparkSession, data_dir: str, accuracy: int = MEDIAN_ACCURACY, max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    spark: SparkSession, data_dir: str, accuracy: int = MEDIAN_ACCURACY
 ) -> DataFrame:
     """Exact trip count and approximate median tip per drop-off borough (rank error at most 1/accuracy).
 
-    Trips are labelled through a broadcast of the size-checked zone dimension (no shuffle of trips);
+    Trips are labelled through a join with the zone dimension;
     ``percentile_approx`` builds mergeable quantile summaries per task, so a borough holding most
     trips is still reduced map-side.
     """
     trips = clean_trips_of(spark, data_dir).select("DOLocationID", "tip_amount")
-    trips = label_trips(trips, zones_of(spark, data_dir), "DOLocationID", {"Borough": "Borough"}, max_broadcast_rows)
+    trips = label_trips(trips, zones_of(spark, data_dir), "DOLocationID", {"Borough": "Borough"})
     return trips.groupBy("Borough").agg(
         F.count(F.lit(1)).alias("trips"), F.percentile_approx("tip_amount", 0.5, accuracy).alias("median_tip")
     )
@@ -106,12 +106,12 @@ def approx_heavy_dropoff_zones(spark: SparkSession, data_dir: str, s: float = 0.
 def sample_trips_by_month(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """A repeatable random sample of clean trips, each row kept independently with probability ``fraction``.
 
-    The draw hashes each stored row's identity (file and row position) with the seed, so the same
+    The draw hashes each stored row's identity (file name and row position) with the seed, so the same
     seed and input give the same sample however the data is partitioned, copies of a row are drawn
     independently, and each month is sampled at the same rate.
     """
     layouts = [
-        df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        df.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
         for df in read_trip_layouts(spark, data_dir)
     ]
     trips = _clean(layouts, keep=("_file", "_row"))

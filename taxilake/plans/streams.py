@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from taxilake.plans.inputs import zones_of
 from taxilake.schema import CLEAN_TRIP_COLUMNS
-from taxilake.session import new_work_dir
+from taxilake.session import is_folder, new_work_dir
 from taxilake.sources.trips import TRIP_LAYOUT_TABLES
 from taxilake.streaming import trips as streaming
-from taxilake.tables import read_table
+from taxilake.tables import read_table, table_path
 
 
 def landed_layouts(spark: SparkSession, data_dir: str) -> list[streaming.LayoutStream]:
-    return [
-        streaming.LayoutStream(data_dir, f"{t}.parquet", read_table(spark, data_dir, t).schema) for t in TRIP_LAYOUT_TABLES
-    ]
+    """A table is one file in the data folder, or a folder of its own with any number of files."""
+    layouts = []
+    for table in TRIP_LAYOUT_TABLES:
+        path, schema = table_path(data_dir, table), read_table(spark, data_dir, table).schema
+        folder, names = (path, "*.parquet") if is_folder(spark, path) else (data_dir, f"{table}.parquet")
+        layouts.append(streaming.LayoutStream(folder, names, schema))
+    return layouts
 
 
 def stream_ingest_trips(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from taxilake.functions.keys import int_key
 from taxilake.operators import dimensions
 from taxilake.operators.lookup_build import build_lookup, lookup_conflicts, write_keyed_json
-from taxilake.plans.inputs import codes_of, zones_of
+from taxilake.plans.inputs import clean_trips_of, codes_of, zones_of
 from taxilake.session import new_work_dir
 from taxilake.sources.lookups import read_keyed_json, read_zone_entries
 from taxilake.tables import read_table
@@ -90,6 +90,37 @@ def zone_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup_conflicts(read_table(spark, data_dir, "zone_source_lines"))
 
 
+def rebuilt_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone dimension built from the raw CSV: per numeric id the borough and zone of its last record."""
+    built = build_lookup(read_table(spark, data_dir, "zone_source_lines"), keep_line=True)
+    return (
+        built.select(int_key(F.col("LocationID")).alias("LocationID"), "line_no", "Borough", "Zone")
+        .where(F.col("LocationID").isNotNull())
+        .groupBy("LocationID")
+        .agg(F.max_by(F.struct("Borough", "Zone"), "line_no").alias("w"))
+        .select("LocationID", "w.Borough", "w.Zone")
+    )
+
+
+def zone_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and average tip per drop-off borough, by the present zone lookup and by the one rebuilt from the CSV.
+
+    Trips are reduced to one row per drop-off id first, so only ids are labelled twice.
+    """
+    ids = clean_trips_of(spark, data_dir).groupBy("DOLocationID").agg(F.count(F.lit(1)).alias("trips"), F.sum("tip_amount").alias("tips"))
+    sides = []
+    for side, zones in (("now", zones_of(spark, data_dir)), ("new", rebuilt_zones(spark, data_dir))):
+        labelled = ids.join(zones.select(F.col("LocationID").alias("DOLocationID"), "Borough"), "DOLocationID", "left")
+        sides.append(labelled.select("Borough", F.struct(F.lit(side).alias("side"), "trips", "tips").alias("s")))
+    rows = sides[0].union(sides[1])
+    of = lambda side, value: F.sum(F.when(F.col("s.side") == side, F.col(f"s.{value}")))
+    count = lambda side: F.coalesce(of(side, "trips"), F.lit(0))
+    return rows.groupBy("Borough").agg(
+        count("now").alias("trips_now"), (of("now", "tips") / of("now", "trips")).alias("avg_tip_now"),
+        count("new").alias("trips_new"), (of("new", "tips") / of("new", "trips")).alias("avg_tip_new"),
+    )
+
+
 def lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per numeric zone id, differences between the shipped keyed lookup and the one built from the CSV.
 
@@ -99,15 +130,8 @@ def lookup_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     json_side = zones_of(spark, data_dir).select(
         "LocationID", F.col("Borough").alias("json_borough"), F.col("Zone").alias("json_zone"), F.lit(True).alias("in_json")
     )
-    built = build_lookup(read_table(spark, data_dir, "zone_source_lines"), keep_line=True)
-    csv_side = (
-        built.select(int_key(F.col("LocationID")).alias("LocationID"), "line_no", "Borough", "Zone")
-        .where(F.col("LocationID").isNotNull())
-        .groupBy("LocationID")
-        .agg(F.max_by(F.struct("Borough", "Zone"), "line_no").alias("w"))
-        .select(
-            "LocationID", F.col("w.Borough").alias("csv_borough"), F.col("w.Zone").alias("csv_zone"), F.lit(True).alias("in_csv")
-        )
+    csv_side = rebuilt_zones(spark, data_dir).select(
+        "LocationID", F.col("Borough").alias("csv_borough"), F.col("Zone").alias("csv_zone"), F.lit(True).alias("in_csv")
     )
     joined = json_side.join(csv_side, "LocationID", "full_outer")
     same = F.col("json_borough").eqNullSafe(F.col("csv_borough")) & F.col("json_zone").eqNullSafe(F.col("csv_zone"))

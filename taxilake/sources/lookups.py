@@ -51,15 +51,23 @@ def read_keyed_json_codes(spark: SparkSession, path: str, code_set: str) -> Data
 CSV_FIELDS = ("LocationID", "Borough", "Zone")
 
 
+_QUOTED = r'(?:[^"]++|"")*+'  # what may stand between quotes
+_FIELDS = rf'(?:(?:"{_QUOTED}"[^,]*+|(?!")[^,]*+),)*+'  # whole fields
+#: Lines after which a quote is open: if none was open before them, and if one was.
+OPENS = rf'(?s)\A{_FIELDS}"{_QUOTED}\z'
+STAYS_OPEN = rf'(?s)\A{_QUOTED}(?:\z|"[^,]*+,{_FIELDS}"{_QUOTED}\z)'
+
+
 def csv_records(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> DataFrame:
     """Parse CSV text given as numbered physical lines into records of the first three fields.
 
     Rules: comma separated; double-quote quoting, with a doubled quote inside quotes standing for one
     quote; a carriage return at the end of a line belongs to no field; empty lines are skipped; a
     missing or empty field reads as ''. Values keep their spaces and case. A quoted field may span
-    lines: a line after which a quote is still open continues into the next, so records are formed
-    from a running quote parity over the lines in ``line_no`` order (a distributed prefix sum; see
-    ``operators.ordering``). Returns ``(line_no, LocationID, Borough, Zone)``, ``line_no`` being the
+    lines: a line after which a quote is still open continues into the next. Only a quote at the start of
+    a field opens one. Whether a quote is open after a line depends on the lines before it in one of four
+    ways: always open, always closed, as before, or the opposite; two distributed running sums combine
+    them (see ``operators.ordering``). Returns ``(line_no, LocationID, Borough, Zone)``, ``line_no`` being the
     record's first line. The header is returned like any other record.
     """
     from taxilake.operators.ordering import running_sums
@@ -67,11 +75,18 @@ def csv_records(lines: DataFrame, line_no: str = "line_no", line: str = "line")
     stripped = lines.select(
         F.col(line_no).alias("line_no"), F.regexp_replace(F.col(line), r"\r\z", "").alias("text")
     )
-    quotes = F.length("text") - F.length(F.regexp_replace("text", '"', ""))
-    parity = running_sums(stripped, [F.col("line_no")], {"quotes_so_far": quotes})
+    from_closed, from_open = F.col("text").rlike(OPENS), F.col("text").rlike(STAYS_OPEN)
+    fixed = from_closed == from_open
+    states = running_sums(
+        stripped.withColumn("fixed", F.when(fixed, from_closed.cast("int"))), [F.col("line_no")],
+        {"turns": F.when(~fixed & from_closed, 1).otherwise(0), "group": F.when(fixed, 1).otherwise(0)},
+    )
+    starts = states.where("fixed is not null").select("group", F.col("fixed").alias("state"), F.col("turns").alias("turns_before"))
+    opened = F.coalesce("state", F.lit(0)) + F.col("turns") - F.coalesce("turns_before", F.lit(0))
+    parity = states.join(starts, "group", "left").select("line_no", "text", (opened % 2).alias("open"))
     # A record ends on a line after which no quote is open; records are numbered by the ends before them.
     ends = running_sums(
-        parity.withColumn("ends_here", F.when(F.col("quotes_so_far") % 2 == 0, 1).otherwise(0)),
+        parity.withColumn("ends_here", F.when(F.col("open") == 0, 1).otherwise(0)),
         [F.col("line_no")],
         {"record": F.col("ends_here")},
         inclusive=False,

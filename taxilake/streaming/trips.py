@@ -35,7 +35,7 @@ class LayoutStream:
     schema: T.StructType
 
 
-def read_layout_streams(spark: SparkSession, layouts: list[LayoutStream], files_per_batch: int | None = 1) -> list[DataFrame]:
+def read_layout_streams(spark: SparkSession, layouts: list[LayoutStream], files_per_batch: int | None = None) -> list[DataFrame]:
     streams = []
     for lay in layouts:
         reader = spark.readStream.schema(lay.schema).option("pathGlobFilter", lay.glob)
@@ -96,8 +96,7 @@ def start_avg_tip_by_borough(
 ):
     """Running ``(Borough, trips, tip_sum)`` per drop-off borough; the table is replaced after every batch.
 
-    Trips are labelled through a stream-static join with the size-checked zone dimension
-    (broadcast, so arriving rows are not shuffled before the partial aggregate).
+    Trips are labelled through a stream-static join with the zone dimension.
     """
     trips = conform_layouts(streams).where(complete()).select("DOLocationID", "tip_amount")
     running = (

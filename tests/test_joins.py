@@ -1,24 +1,29 @@
-"""Beyond the broadcast bound the jobs fall back to shuffle joins with the same results."""
+"""Label joins give the same rows whether Spark broadcasts the lookup or shuffles both sides."""
 
 from __future__ import annotations
 
+import pytest
+
 from taxilake.plans import codes, sketches
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
+@pytest.fixture
+def no_broadcast(spark):
+    names = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    for name in names:
+        spark.conf.set(name, "-1")
+    yield
+    for name in names:
+        spark.conf.unset(name)
 
 
-def test_code_labels_without_broadcast(spark, data_dir):
-    small = codes.label_trip_codes(spark, data_dir)
-    large = codes.label_trip_codes(spark, data_dir, max_broadcast_rows=0)
-    assert "BroadcastExchange" in _plan(small)
-    assert small.exceptAll(large).count() == 0 and large.exceptAll(small).count() == 0
+def test_code_labels(spark, small_dir, no_broadcast, request):
+    shuffled = sorted(map(str, codes.label_trip_codes(spark, small_dir).collect()))
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == sorted(map(str, codes.label_trip_codes(spark, small_dir).collect()))
 
 
-def test_median_without_broadcast(spark, data_dir):
-    a = {r.Borough: (r.trips, r.median_tip) for r in sketches.approx_median_tip_by_borough(spark, data_dir).collect()}
-    b = {r.Borough: (r.trips, r.median_tip) for r in
-         sketches.approx_median_tip_by_borough(spark, data_dir, max_broadcast_rows=0).collect()}
-    assert a.keys() == b.keys()
-    assert all(a[k][0] == b[k][0] for k in a)
+def test_median(spark, small_dir, no_broadcast):
+    shuffled = {r.Borough: r.trips for r in sketches.approx_median_tip_by_borough(spark, small_dir).collect()}
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == {r.Borough: r.trips for r in sketches.approx_median_tip_by_borough(spark, small_dir).collect()}

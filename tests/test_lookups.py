@@ -116,3 +116,24 @@ def test_lookup_rows_round_trip(spark, data_dir, tmp_path):
     write_lookup_rows(lookup, out)
     back = spark.read.schema("LocationID string, borough string, zone string").json(out)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, lookup.collect()))
+
+
+def test_quotes_inside_fields_are_text(spark):
+    """A quote opens a field only at its start (lines made up for the test)."""
+    text = ['1,Queens,5" pipe', '2,"Kings\n",b"', '3,a"b"c,"x ""y"', '"4","p\nq"","" r",s', '5,"",""""', '6,end"\n7,"a\n\n"', "8,b,c"]
+    lines = "\n".join(text).split("\n")
+    frame = spark.createDataFrame(list(enumerate(lines, 1)), "line_no long, line string")
+    from taxilake.sources.lookups import csv_records
+
+    got = [tuple(r)[1:] for r in csv_records(frame).orderBy("line_no").collect()]
+    assert got == [tuple((r + ["", "", ""])[:3]) for r in csv.reader(io.StringIO("\n".join(lines))) if r]
+
+
+def test_zone_change_impact(spark, data_dir):
+    from taxilake.plans import tips, zones
+
+    rows = zones.zone_change_impact(spark, data_dir).collect()
+    present = {r.Borough: r.avg_tip for r in tips.avg_tip_by_borough(spark, data_dir).collect()}
+    assert sum(r.trips_now for r in rows) == sum(r.trips_new for r in rows)
+    assert {r.Borough for r in rows if r.trips_now} == set(present)
+    assert all(str(r.avg_tip_now)[:9] == str(present[r.Borough])[:9] for r in rows if r.trips_now)
