@@ -24,7 +24,9 @@ from taxilake.llm.arrow import map_batches, text_bytes
 
 SPACE = "▁"
 #: Characters that are indexed at once; bounds the memory of the edges.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 500_000
+#: Bytes of text whose words are encoded together: the more, the more words repeat.
+PART_BYTES = 16 << 20
 _NONE = -1
 
 
@@ -303,7 +305,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", te
         offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
         return {"doc_id": batch.column("doc_id"), "n_pieces": pa.array(sizes), "pieces": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found)))}
 
-    return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_pieces long, pieces array<int>")
+    return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_pieces long, pieces array<int>", PART_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
