@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.llm.arrow import text_bytes
-from taxilake.session import materialize
+from taxilake.session import new_work_dir
 
 PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1220703125)
@@ -177,7 +177,10 @@ def fingerprint_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str
             edge = [pa.array([x], t) for x, t in ((TaskContext.get().partitionId(), pa.int32()), (first[1], pa.string()), (before[0], pa.string()))]
             yield pa.RecordBatch.from_arrays([first[0], *[pa.nulls(1, t) for t in _TYPES], *edge], names=names)
 
-    table = materialize(rows.mapInArrow(run, f"doc_id {kind}, {_SCHEMA}, part int, text string, last_text string"), "fingerprints")
+    path = new_work_dir(docs.sparkSession, "fingerprints")
+    found = rows.mapInArrow(run, f"doc_id {kind}, {_SCHEMA}, part int, text string, last_text string")
+    found.write.option("compression", "zstd").parquet(path)  # halves the hexadecimal digits
+    table = docs.sparkSession.read.parquet(path)
     edges = table.where("part is not null")
     # One row per range, without its texts: the range below, and for the lowest one the highest.
     order = Window.orderBy("part")
