@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,15 @@ def month_from_file_name(name: Column) -> Column:
     return F.when(ok, month_key(year.cast("int"), month.cast("int")))
 
 
+def in_month_files(name: Column, months: list[int]) -> Column:
+    """Whether a file name ends like the monthly file of one of ``months`` (YYYYMM, at least one).
+
+    True for every name from which ``month_from_file_name`` reads one of them. Parquet scans can test it on
+    the stored names, so they skip the row groups of other months.
+    """
+    return reduce(Column.__or__, [name.endswith(f"yellow_tripdata_{m // 100:04d}-{m % 100:02d}.parquet") for m in months])
+
+
 def pickup_month(ts: Column) -> Column:
     """YYYYMM of a timestamp."""
     return month_key(F.year(ts), F.month(ts))

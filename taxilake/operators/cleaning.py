@@ -25,6 +25,7 @@ from taxilake.schema import CLEAN_TRIP_COLUMNS, TRIP_COLUMNS, TRIP_FIELDS
 
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 _TIMESTAMPS = (T.TimestampNTZType, T.TimestampType, T.DateType)
+EPOCH = "1970-01-01 00:00:00"
 
 
 class LayoutError(ValueError):
@@ -48,6 +49,9 @@ def layout_problems(schema: T.StructType) -> list[str]:
 
 
 def _convert(c: Column, source: T.DataType, target: T.DataType) -> Column:
+    if isinstance(source, T.TimestampType) and isinstance(target, T.TimestampNTZType):
+        # An instant becomes its wall-clock time in UTC, whatever the session's time zone.
+        return F.to_timestamp_ntz(F.lit(EPOCH)) + F.make_dt_interval(secs=c.cast("decimal(18,6)"))
     # try_cast truncates fractions toward zero; NaN, infinities and out-of-range values give NULL.
     return c if source == target else c.try_cast(target)
 

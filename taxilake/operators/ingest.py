@@ -20,9 +20,10 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from taxilake.functions.months import month_from_file_name
+from taxilake.functions.months import in_month_files, month_from_file_name
 from taxilake.operators import layout, months
 from taxilake.operators.cleaning import complete, conform_layout, layout_problems
+from taxilake.operators.rollup import refresh_rollup
 from taxilake.schema import CLEAN_TRIP_COLUMNS
 from taxilake.session import qualify
 from taxilake.sources.listings import list_files, rebase_listing
@@ -104,12 +105,12 @@ def load_months(layouts: list[DataFrame], wanted: list[int], store_path: str) ->
     counts: dict[int, tuple[int, int]] = {m: (0, 0) for m in to_load}
     if not to_load or not good:
         return counts, rejected_months
-    conformed = reduce(lambda a, b: a.unionByName(b), [conform_layout(raw) for raw in good])
     # Months are loaded in chunks: each write job observes two counters per month of its chunk, so
     # the work per row stays bounded however long the backlog is.
     for start in range(0, len(to_load), MONTHS_PER_JOB):
         chunk = to_load[start:start + MONTHS_PER_JOB]
-        counts.update(_write_months(conformed, chunk, store_path))
+        conformed = [conform_layout(raw.where(in_month_files(F.col("source_file"), chunk))) for raw in good]
+        counts.update(_write_months(reduce(DataFrame.unionByName, conformed), chunk, store_path))
     return counts, rejected_months
 
 
@@ -155,8 +156,8 @@ def ingest_months(
     ``over_budget`` (not admitted), ``rejected`` (its layout lacks a trip column or holds an
     unconvertible type, or its file is among ``unreadable_months``), ``empty`` (no rows before or
     after cleaning), else ``loaded``. Row counts are given for loaded and empty months and NULL
-    otherwise. With ``rollup_path``, the tip rollup of the loaded months is written there too, read
-    back from just their new store partitions.
+    otherwise. With ``rollup_path``, the tip rollup there is brought up to date with the store, months of
+    earlier runs included.
     """
     plan = plan_months(
         spark, landed_listing, stored_listing, store_root=store_root, landing_root=landing_root,
@@ -166,11 +167,8 @@ def ingest_months(
     wanted = [p.source_month for p in plan if not p.stored and p.landed and p.admitted and p.source_month not in unreadable]
     counts, rejected_months = load_months(layouts, wanted, store_path)
     rejected_months |= unreadable
-    loaded = [m for m, (_, kept) in counts.items() if kept > 0]
-    if rollup_path and loaded:
-        from taxilake.operators.rollup import write_rollup
-
-        write_rollup(spark.read.parquet(store_path).where(F.col("source_month").isin(loaded)), rollup_path)
+    if rollup_path:
+        refresh_rollup(spark, store_path, rollup_path)
 
     out = []
     for p in plan:

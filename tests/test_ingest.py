@@ -8,7 +8,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from taxilake.functions.months import in_month_files
 from taxilake.operators import ingest, months
+from taxilake.operators.cleaning import conform_layout
 from taxilake.plans import ingest as ingest_plan
 from tests.conftest import assert_same_rows, duck
 
@@ -81,6 +83,31 @@ def test_statuses_and_second_run(spark, layouts):
     assert sorted(map(tuple, spark.read.parquet(store).collect())) == before
 
 
+def test_scan_is_pruned_by_month_file(spark):
+    path = tempfile.mkdtemp(prefix="trips-") + "/t"
+    in_folder = ("2025/" + _row(11)[0], *_row(11)[1:])
+    spark.createDataFrame([_row(10), _row(11), in_folder, _row(12)], CURRENT).write.parquet(path)
+    rows = spark.read.parquet(path).where(in_month_files(F.col("source_file"), [202511, 202512]))
+    assert "StringEndsWith(source_file,yellow_tripdata_2025-11.parquet)" in rows._jdf.queryExecution().executedPlan().toString()
+    assert rows.count() == 3
+    counts, rejected = ingest.load_months([spark.read.parquet(path)], [202511], tempfile.mkdtemp(prefix="store-") + "/s")
+    assert counts == {202511: (2, 2)} and not rejected
+
+
+def test_utc_timestamps_do_not_depend_on_the_session(spark):
+    raw = spark.createDataFrame([_row(11)], CURRENT)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for name in ("America/New_York", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            instants = raw.withColumn("tpep_pickup_datetime", F.expr("timestamp_micros(1762156800123456)"))
+            got = conform_layout(instants).select(F.col("tpep_pickup_datetime").cast("string"), "tpep_pickup_datetime")
+            assert got.first()[0] == "2025-11-03 08:00:00.123456"
+            assert got.dtypes[1][1] == "timestamp_ntz"
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
 def test_budget_admits_the_crossing_month(spark):
     # Pending months and sizes made up for the test.
     pending = spark.createDataFrame(

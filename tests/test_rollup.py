@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from taxilake.operators import tip_reports as reports
-from taxilake.operators.rollup import tip_rollup, write_rollup
+from taxilake.operators.rollup import refresh_rollup, tip_rollup, write_rollup
+from taxilake.operators.store_writes import replace_month
 from taxilake.plans.inputs import clean_trips_of, codes_of, zones_of
+from taxilake.sources.trips import read_trip_layouts
 
 WITH_ZONES = ["avg_tip_by_zone", "avg_tip_by_borough", "avg_tip_by_pickup_borough", "avg_tip_by_borough_pair",
               "avg_tip_by_borough_and_month", "trip_counts_by_zone", "top_dropoff_zones_by_tip", "tip_ratio_by_borough",
@@ -38,6 +40,31 @@ def test_report_from_rollup_equals_report_from_trips(spark, data_dir, name):
     _same([tuple(r) for r in fn(trips, *extra).collect()], [tuple(r) for r in fn(rollup, *extra).collect()])
 
 
+def test_rollup_follows_the_store(spark, small_dir):
+    base = tempfile.mkdtemp(prefix="rollup-")
+    store, rollup = f"{base}/trips", f"{base}/rollup"
+    trips = clean_trips_of(spark, small_dir)
+    trips.write.partitionBy("source_month").parquet(store)  # as after a stop before the rollup was written
+    counts = {r.source_month: r["count"] for r in trips.groupBy("source_month").count().collect()}
+
+    def rolled():
+        sums = spark.read.parquet(rollup).groupBy("source_month").agg(F.sum("trips").alias("n"))
+        return {r.source_month: r.n for r in sums.collect()}
+
+    assert sorted(refresh_rollup(spark, store, rollup)) == sorted(counts)
+    assert rolled() == counts
+    assert refresh_rollup(spark, store, rollup) == []
+
+    month = max(counts)
+    delivery = read_trip_layouts(spark, small_dir)[0].where(F.col("tip_amount") > 3)
+    counts[month] = replace_month(spark, store, month, [delivery], rollup)
+    assert counts[month] and rolled() == counts
+    replace_month(spark, store, month, [delivery.where("false")], rollup)
+    del counts[month]
+    assert rolled() == counts
+    assert refresh_rollup(spark, store, rollup) == []
+
+
 def test_written_rollup_prunes_months(spark, small_dir):
     trips = clean_trips_of(spark, small_dir)
     path = tempfile.mkdtemp(prefix="rollup-") + "/r"
