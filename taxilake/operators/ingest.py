@@ -13,6 +13,7 @@ none, and a rerun loads exactly the months still missing. A second run writes no
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -200,7 +201,7 @@ UNTIL_BUDGET_SCHEMA = T.StructType(
 
 def ingest_until_budget(
     spark: SparkSession,
-    layouts: list[DataFrame],
+    read_month: Callable[[int], list[DataFrame]],
     landed_listing: DataFrame,
     catalogued: DataFrame | None,
     store_path: str,
@@ -218,6 +219,7 @@ def ingest_until_budget(
     ``ingest_months``, which plans the budget once from source-file sizes, this follows the size
     actually written. Status per candidate month: present, missing, loaded, empty, rejected or
     over_budget; ``bytes_before`` is the measured store size before the month was considered.
+    ``read_month`` gives the layouts that hold a month; a month without any that can be read is rejected.
     """
     def measured_bytes() -> int:
         listing = store_listing(spark, store_path, catalogued, store_root)
@@ -237,8 +239,9 @@ def ingest_until_budget(
             for m in todo[i:]:
                 results[m] = (m, "over_budget", stored_bytes, None, None)
             break
+        layouts = read_month(month)
         counts, rejected = load_months(layouts, [month], store_path)
-        if month in rejected:
+        if month in rejected or not layouts:
             results[month] = (month, "rejected", stored_bytes, None, None)
         else:
             read, kept_n = counts.get(month, (0, 0))

@@ -15,6 +15,8 @@ rewritten files are estimates, since re-encoding changes sizes.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,17 +89,18 @@ def pairwise_plan(files: DataFrame, min_bytes: int = MIN_FILE_BYTES, max_bytes:
 
 
 def compaction_passes(
-    files: DataFrame, min_bytes: int = MIN_FILE_BYTES, max_bytes: int = MAX_FILE_BYTES, max_passes: int = 10
+    files: DataFrame, min_bytes: int = MIN_FILE_BYTES, max_bytes: int = MAX_FILE_BYTES
 ) -> DataFrame:
     """Per pass and month: files before, out-of-band files and bytes rewritten, and files after.
 
     ``files`` has ``(source_month, bytes)``. Pass 0 reports the starting layout. The loop runs one
-    small aggregate per pass over the predicted file set, written to the checkpoint folder per pass.
+    small aggregate per pass over the predicted file set, written to the checkpoint folder per pass. It ends
+    by itself: the files that a pass writes are of equal size, so a later pass leaves them or writes fewer.
     """
     checkpoint_root(files.sparkSession)
     current = files.select("source_month", F.col("bytes").cast("bigint").alias("bytes"))
     reports = []
-    for k in range(0, max_passes + 1):
+    for k in count():
         tagged = current.withColumn("out", size_action(F.col("bytes"), min_bytes, max_bytes) != "keep")
         summary = tagged.groupBy("source_month").agg(
             F.count(F.lit(1)).alias("files"),
@@ -117,7 +120,7 @@ def compaction_passes(
             (F.col("out_of_band_files") > 0)
             & ~((F.col("out_of_band_files") == F.col("outputs")) & (F.col("out_max") - F.col("out_min") <= 1))
         )
-        if k == max_passes or moving.limit(1).count() == 0:
+        if moving.isEmpty():
             break
         kept = tagged.where(~F.col("out")).select("source_month", "bytes")
         rewritten = summary.where(F.col("outputs") > 0).select(

@@ -2,43 +2,48 @@
 
 For a group of ``n`` rows, the first ``floor(n/2)`` rows by position form half 0 and the rest half 1
 (an odd row goes to half 1). A plain ``row_number`` over the group would put the whole group in one
-task; a group can be a third of the data. Instead positions are cut into fixed-size blocks:
+task; a group can be a third of the data. Instead the position of the first row of half 1 is looked up:
 
-1. rows are counted per (group, block) in a partial aggregate;
-2. a window over those counts (one row per block) gives the rows before each block and the group size;
-3. blocks wholly before or after the cut take their half directly;
-4. only the one block per group that holds the cut is ranked, over at most ``block_rows`` rows.
+1. rows are counted per group and block of positions in a partial aggregate, and a window over these
+   counts finds the block that holds the cut of each group;
+2. only the rows of that block are ranked, which gives the position of the cut;
+3. every row is compared with the cut of its group. The cuts are a written table of one row per group,
+   so Spark knows its size, and the rows need no shuffle while it is small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per position block: the most rows ranked together in one window partition.
-BLOCK_ROWS = 1 << 20
+from taxilake.session import materialize
+
+# Positions per block: the most rows ranked together in one window partition.
+BLOCK_ROWS = 1 << 16
+
+
+def _same_group(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"__{k}"]) for k in keys])
+
+
+def _cuts(rows: DataFrame, group: list[str], position: str, block_rows: int) -> DataFrame:
+    """``(__<group column>..., __cut)``: the position at which half 1 of each group begins."""
+    blocked = rows.select(*group, position, F.floor(F.col(position) / F.lit(block_rows)).alias("block"))
+    counts = blocked.groupBy(*group, "block").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("block"))
+    first_half = F.floor(F.sum("n").over(Window.partitionBy(*group)) / 2)
+    found = counts.select(*group, "block", (first_half - upto + F.col("n")).alias("__skip"), "n").where("__skip >= 0 and __skip < n")
+    found = materialize(found.select(*[F.col(k).alias(f"__{k}") for k in (*group, "block")], "__skip"), "cut_blocks")
+    inside = blocked.join(found, _same_group(blocked, found, [*group, "block"]))
+    ranked = inside.withColumn("__rank", F.row_number().over(Window.partitionBy(*group).orderBy(position)))
+    cuts = ranked.where("__rank = __skip + 1").select(*[f"__{k}" for k in group], F.col(position).alias("__cut"))
+    return materialize(cuts, "cuts")
 
 
 def split_in_two(rows: DataFrame, group: list[str], position: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """Add ``half`` (0 or 1) to ``rows`` by position within each ``group``."""
-    blocked = rows.withColumn("__block", F.floor(F.col(position) / F.lit(block_rows)))
-    keys = [*group, "__block"]
-    counts = blocked.groupBy(*keys).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*group).orderBy("__block")
-    before = F.coalesce(F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    total = F.sum("__c").over(Window.partitionBy(*group))
-    blocks = counts.select(*keys, "__c", before.alias("__before"), F.floor(total / 2).alias("__k"))
-    blocks = blocks.select(
-        *keys,
-        F.when(F.col("__before") + F.col("__c") <= F.col("__k"), F.lit(0))
-        .when(F.col("__before") >= F.col("__k"), F.lit(1))
-        .alias("__fixed"),
-        (F.col("__k") - F.col("__before")).alias("__cut"),
-    )
-    joined = blocked.join(blocks, keys, "inner")
-    settled = joined.where(F.col("__fixed").isNotNull()).withColumn("half", F.col("__fixed"))
-    cut_rows = joined.where(F.col("__fixed").isNull())
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(position))
-    ranked = cut_rows.withColumn("half", F.when(rank <= F.col("__cut"), F.lit(0)).otherwise(F.lit(1)))
-    cols = [c for c in rows.columns] + ["half"]
-    return settled.select(*cols).unionByName(ranked.select(*cols))
+    """Add ``half`` (0 or 1) to ``rows`` by position within each ``group``; NULL is a group like any other."""
+    cuts = _cuts(rows, group, position, block_rows)
+    half = F.when(rows[position] < cuts["__cut"], 0).otherwise(1)
+    return rows.join(cuts, _same_group(rows, cuts, group)).select(*[rows[c] for c in rows.columns], half.alias("half"))

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.operators.dimensions import code_dimension, code_labels
 from taxilake.plans.inputs import clean_trips_of, codes_of
-from taxilake.sources.lookups import read_code_entries
+from taxilake.sources.lookups import read_code_entries, read_keyed_json_codes
 from taxilake.plans.tips import LABEL_TRIP_CODES_SQL, UNLABELLED_CODES_SQL
 from taxilake.schema import CLEAN_TRIP_COLUMNS
 
-__all__ = ["LABEL_TRIP_CODES_SQL", "UNLABELLED_CODES_SQL", "label_trip_codes", "unlabelled_codes"]
+__all__ = ["LABEL_TRIP_CODES_SQL", "UNLABELLED_CODES_SQL", "code_files_dimension", "label_trip_codes", "unlabelled_codes"]
 
 
 def label_trip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +43,8 @@ def unlabelled_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = pairs.select(each.alias("c"), "trips").groupBy("c.code_set", "c.code_value").agg(F.sum("trips").alias("trips"))
     labels = [code_labels(codes, c, "label").select(F.lit(c).alias("code_set"), "code_value", F.lit(True).alias("labelled")) for c in ("payment_type", "RatecodeID")]
     return counts.join(labels[0].union(labels[1]), ["code_set", "code_value"], "left").where("labelled is null").select("code_set", "code_value", "trips")
+
+
+def code_files_dimension(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+    """The code dimension from JSON files of codes and labels, given as one path per code set."""
+    return code_dimension(reduce(DataFrame.union, [read_keyed_json_codes(spark, path, code_set) for code_set, path in paths.items()]))

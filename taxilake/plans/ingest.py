@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilake.operators import ingest
+from taxilake.operators.layout import normalise_root
+from taxilake.operators.months import landed_months
 from taxilake.plans.store import BUDGET_BYTES, LANDING_ROOT, MIN_YEAR, STORE_ROOT, YEAR
-from taxilake.session import new_work_dir
-from taxilake.sources.trips import read_trip_layouts
+from taxilake.session import new_work_dir, qualify
+from taxilake.sources.listings import list_files
+from taxilake.sources.trips import read_landed_files, read_trip_layouts
 from taxilake.tables import read_table
 
 
@@ -44,9 +47,10 @@ def ingest_until_budget(
 ) -> DataFrame:
     """Load pending months newest first, measuring the store after every month, until the budget is reached."""
     target = store_path or new_work_dir(spark, "trip_store")
+    layouts = read_trip_layouts(spark, data_dir)
     return ingest.ingest_until_budget(
         spark,
-        read_trip_layouts(spark, data_dir),
+        lambda month: layouts,
         read_table(spark, data_dir, "landed_files"),
         read_table(spark, data_dir, "store_files"),
         target,
@@ -100,12 +104,6 @@ def ingest_landing_folder(
     files with equal footer schemas by one scan, ``source_file`` being each row's file name. A file
     whose footer cannot be read is reported as a rejected month and the others still load.
     """
-    from taxilake.operators.layout import normalise_root
-    from taxilake.operators.months import landed_months
-    from taxilake.session import qualify
-    from taxilake.sources.listings import list_files
-    from taxilake.sources.trips import read_landed_files
-
     landing_root = normalise_root(qualify(spark, landing_path))
     store_root = normalise_root(qualify(spark, store_path))
     landed = list_files(spark, landing_path)
@@ -122,3 +120,21 @@ def ingest_landing_folder(
         min_year=min_year, year=year, budget_bytes=budget_bytes, unreadable_months={files[p] for p in unreadable},
         rollup_path=rollup_path,
     )
+
+
+def ingest_folder_until_budget(
+    spark: SparkSession, landing_path: str, store_path: str, min_year: int = MIN_YEAR, year: int = YEAR,
+    budget_bytes: int = BUDGET_BYTES,
+) -> DataFrame:
+    """Load the files of a landing folder newest first, one at a time, until the store reaches the budget.
+
+    Like ``ingest_until_budget``, but each month reads only its own file.
+    """
+    landing_root = normalise_root(qualify(spark, landing_path))
+    landed = list_files(spark, landing_path)
+    files = {r.source_month: r.path for r in landed_months(landed, landing_root).collect()}
+    return ingest.ingest_until_budget(
+        spark, lambda month: read_landed_files(spark, [files[month]])[0], landed, None, store_path,
+        store_root=normalise_root(qualify(spark, store_path)), landing_root=landing_root,
+        min_year=min_year, year=year, budget_bytes=budget_bytes,
+    )

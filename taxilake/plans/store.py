@@ -182,10 +182,9 @@ def rebalance_pairwise(
 
 
 def compact_until_in_band(
-    spark: SparkSession, data_dir: str, min_bytes: int = layout.MIN_FILE_BYTES, max_bytes: int = layout.MAX_FILE_BYTES,
-    max_passes: int = 10,
+    spark: SparkSession, data_dir: str, min_bytes: int = layout.MIN_FILE_BYTES, max_bytes: int = layout.MAX_FILE_BYTES
 ) -> DataFrame:
     """Predicted per-month compaction passes over the store until every file is in band or nothing changes."""
     from taxilake.operators.rebalance import compaction_passes
 
-    return compaction_passes(store_data_files(spark, data_dir), min_bytes, max_bytes, max_passes)
+    return compaction_passes(store_data_files(spark, data_dir), min_bytes, max_bytes)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from taxilake.functions.months import pickup_month
 from taxilake.operators import cleaning
 from taxilake.plans.inputs import clean_trips_of
-from taxilake.session import new_work_dir
+from taxilake.session import materialize, new_work_dir
 from taxilake.sources.trips import read_trip_layouts
 
 # Clean trips in DuckDB: both layouts conformed by hand (DuckDB rounds a double cast to int, so
@@ -150,8 +150,12 @@ def late_trip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
     """Per ``source_file``: groups of exact copies (all stored columns equal, NULL = NULL, NaN = NaN)
-    and the copies beyond the first. The map-side combine collapses copies before the shuffle."""
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    and the copies beyond the first. Row hashes are counted first, so that only rows whose hash repeats
+    are compared as a whole."""
+    hashed = raw.withColumn("__hash", F.xxhash64(*raw.columns))
+    repeated = hashed.groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("__hash")
+    candidates = hashed.join(materialize(repeated, "repeated_hashes"), "__hash", "left_semi")
+    groups = candidates.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
     return groups.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("repeated_groups"), F.sum(F.col("n") - 1).alias("extra_rows")
     )

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections import OrderedDict
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,15 @@ def read_trip_layouts(spark: SparkSession, data_dir: str, tables=TRIP_LAYOUT_TAB
     return [read_table(spark, data_dir, t) for t in tables]
 
 
+#: What Spark says of a file that is no Parquet file, is cut short, or has a column type it cannot hold.
+UNREADABLE = ("is not a Parquet file", "corrupted file", "can not read class org.apache.parquet", "PARQUET_TYPE_")
+
+
+def _is_unreadable(error: Exception) -> bool:
+    """Whether the file itself is at fault, rather than the storage or the cluster."""
+    return any(reason in str(error) for reason in UNREADABLE)
+
+
 def read_landed_files(spark: SparkSession, paths: list[str]) -> tuple[list[DataFrame], list[str]]:
     """Read raw monthly files straight from a landing folder, one DataFrame per distinct footer schema.
 
@@ -34,14 +45,17 @@ def read_landed_files(spark: SparkSession, paths: list[str]) -> tuple[list[DataF
     name taken from the scan metadata, so the month of a row always comes from its file, never its
     timestamps. Only footers are read on the driver (one per file), never rows. Returns the frames
     and the paths whose footer cannot be read (corrupt files, or types Spark refuses such as
-    nanosecond timestamps); those months are left to the caller to report.
+    nanosecond timestamps); those months are left to the caller to report. Other errors, such as a storage
+    that does not answer, are raised: the month would load at the next attempt.
     """
     by_schema: "OrderedDict[str, list[str]]" = OrderedDict()
     unreadable = []
     for p in paths:
         try:
             schema = spark.read.parquet(p).schema
-        except Exception:
+        except (PySparkException, Py4JJavaError) as error:
+            if not _is_unreadable(error):
+                raise
             unreadable.append(p)
             continue
         by_schema.setdefault(schema.json(), []).append(p)

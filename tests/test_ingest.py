@@ -130,7 +130,7 @@ def test_until_budget_stops_once_reached(spark, layouts):
     store = tempfile.mkdtemp(prefix="store-") + "/trips"
     got = {
         r.source_month: r.status
-        for r in ingest.ingest_until_budget(spark, layouts, landed, catalogued, store, store_root=STORE,
+        for r in ingest.ingest_until_budget(spark, lambda month: layouts, landed, catalogued, store, store_root=STORE,
                                             landing_root=LANDING, min_year=2025, year=2025, budget_bytes=41).collect()
     }
     # 40 catalogued bytes are below 41, so the newest pending month loads; then the store is over.
@@ -187,6 +187,39 @@ def test_ingest_from_a_landing_folder(spark):
     assert spark.read.parquet(store).count() == 4
 
 
+def test_landing_folder_until_the_budget_is_reached(spark, small_dir):
+    from taxilake.sources.trips import read_trip_layouts
+
+    landing, store = (tempfile.mkdtemp(prefix=p) for p in ("landing-", "store-"))
+    rows = read_trip_layouts(spark, small_dir)[0].limit(50).drop("source_file").toPandas()
+    for month in (10, 11, 12):
+        rows.to_parquet(f"{landing}/yellow_tripdata_2025-{month}.parquet", coerce_timestamps="us", allow_truncated_timestamps=True)
+    # A monthly file that broke off, made up for the test.
+    with open(f"{landing}/yellow_tripdata_2025-09.parquet", "wb") as f:
+        f.write(b"PAR1 truncated")
+
+    def load(budget):
+        return {r.source_month: r.status for r in ingest_plan.ingest_folder_until_budget(spark, landing, store, budget_bytes=budget).collect()}
+
+    first = load(1)
+    assert first[202512] == "loaded" and first[202511] == first[202510] == "over_budget" and first[202508] == "missing"
+    second = load(1 << 30)
+    assert second[202512] == "present" and second[202511] == second[202510] == "loaded" and second[202509] == "rejected"
+
+
+def test_only_a_broken_file_counts_as_unreadable(spark):
+    from pyspark.errors import AnalysisException
+
+    from taxilake.sources.trips import read_landed_files
+
+    folder = tempfile.mkdtemp(prefix="landing-")
+    with open(f"{folder}/broken.parquet", "wb") as f:
+        f.write(b"made up for the test")
+    assert read_landed_files(spark, [f"{folder}/broken.parquet"]) == ([], [f"{folder}/broken.parquet"])
+    with pytest.raises(AnalysisException):
+        read_landed_files(spark, [f"{folder}/not-there.parquet"])
+
+
 def test_reports_over_the_ingested_store(spark, small_dir):
     from taxilake.operators import tip_reports
     from taxilake.plans.inputs import clean_trips_of, zones_of

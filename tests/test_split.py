@@ -29,3 +29,20 @@ def test_five_rows_split_two_three(spark):
     rows = spark.createDataFrame([("f", p * 3, "a") for p in range(5)], "file_name string, position bigint, source_file string")
     halves = sorted((r.position, r.half) for r in split_in_two(rows, ["file_name", "source_file"], "position", 2).collect())
     assert [h for _, h in halves] == [0, 0, 1, 1, 1]
+
+
+def test_rows_are_not_shuffled(spark, small_dir):
+    """Also where the trips are larger than what Spark broadcasts."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "60000")
+    try:
+        plan = store.split_rows(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_rows_without_a_group_are_halved_too(spark):
+    rows = spark.createDataFrame([(None, p) for p in range(4)] + [("a", 9)], "name string, position bigint")
+    halves = sorted((r.position, r.half) for r in split_in_two(rows, ["name"], "position").collect())
+    assert halves == [(0, 0), (1, 0), (2, 1), (3, 1), (9, 1)]
