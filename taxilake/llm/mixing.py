@@ -28,7 +28,7 @@ BLOCK = 32
 
 def word_count(column: str) -> Column:
     """Number of words in a text; 0 for NULL."""
-    return F.coalesce(F.regexp_count(F.col(column).cast("string"), F.lit(r"[^\\x20\\x09-\\x0D]+")), F.lit(0)).cast("long")
+    return F.coalesce(F.regexp_count(F.col(column).cast("string"), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def source_targets(sources: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
