@@ -3,7 +3,7 @@
 Fixed cutoffs fit one corpus and fail the next: a table-heavy source has more symbols than a novel.
 Here every text statistic is summarised per language and source by a mergeable quantile sketch, the
 upper limit follows from the sketch's quartiles, and documents are joined with the limits of their own
-group. The sketch keeps one counter per logarithmic bucket (relative error ``SKETCH_ERROR``), so
+group. The fewer documents a group has, the more the quartiles of its language count in its own. The sketch keeps one counter per logarithmic bucket (relative error ``SKETCH_ERROR``), so
 merging is addition: partial sketches combine in any order with the same result, and a source that
 holds a third of all rows costs no more than any other.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from functools import reduce
+from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -31,8 +33,9 @@ MAX_REPEATED_PERCENT = 50
 SKETCH_ERROR = 0.01
 #: A limit lies this many interquartile ranges above the upper quartile.
 FENCE = 3.0
-#: Groups with fewer documents take the limits of their language, and small languages those of all.
-MIN_GROUP_ROWS = 200
+#: The quartiles of a language count in those of its sources like so many more documents, and those of all
+#: documents in a language. As the fence is wide, the rough quartiles of a few dozen documents serve well.
+WIDER_ROWS = 20
 #: The least interquartile range assumed for a statistic, so that a near-constant one does not make
 #: every small deviation an outlier.
 LEAST_SPREAD = {"symbol_share": 0.02, "mark_share": 0.03, "capital_share": 0.08, "duplicate_line_share": 0.2,
@@ -140,12 +143,22 @@ def sketch_quartiles(sketches: DataFrame, groups: list[str]) -> DataFrame:
     )
 
 
+def blend_quartiles(own: DataFrame, wider: DataFrame, shared: list[str]) -> DataFrame:
+    """Move each group's quartiles towards those of the ``wider`` group with the same ``shared`` columns, the less the
+    more documents the group has."""
+    keys = [*shared, "statistic"]
+    others = wider.select(*[F.col(c).alias(f"wider_{c}") for c in [*keys, "q1", "q3"]])
+    same = [F.col(c).eqNullSafe(F.col(f"wider_{c}")) for c in keys]
+    weight = F.col("rows") / (F.col("rows") + WIDER_ROWS)
+    blend = {c: weight * F.col(c) + (1 - weight) * F.col(f"wider_{c}") for c in ("q1", "q3")}
+    return own.join(others, reduce(and_, same)).withColumns(blend).select(*own.columns)
+
+
 def _limits(quartiles: DataFrame, groups: list[str], name: str) -> DataFrame:
-    """One row per group with a map from statistic to limit; groups of too few rows are left out."""
+    """One row per group with a map from statistic to limit."""
     spread = F.create_map(*[x for k, v in LEAST_SPREAD.items() for x in (F.lit(k), F.lit(v))])
     limit = F.col("q3") + FENCE * F.greatest(F.col("q3") - F.col("q1"), spread[F.col("statistic")])
-    rows = quartiles.where(F.col("rows") >= MIN_GROUP_ROWS) if groups else quartiles
-    return rows.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("statistic", limit))).alias(name))
+    return quartiles.groupBy(*groups).agg(F.map_from_entries(F.collect_list(F.struct("statistic", limit))).alias(name))
 
 
 def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
@@ -161,9 +174,12 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     rows = measures.withColumn("base_failed", failed)
     # Documents that fail the basic rules say nothing about what is usual in their group.
     sketches = materialize(quantile_sketches(rows.where(~F.col("base_failed")), ["group_0", "group_1"], _shares()), "quality-sketches")
-    by_source = _limits(sketch_quartiles(sketches, ["group_0", "group_1"]), ["group_0", "group_1"], "of_source")
-    by_lang = _limits(sketch_quartiles(sketches, ["group_0"]), ["group_0"], "of_lang")
-    overall = _limits(sketch_quartiles(sketches, []), [], "of_all")
+    of_all = sketch_quartiles(sketches, [])
+    of_langs = blend_quartiles(sketch_quartiles(sketches, ["group_0"]), of_all, [])
+    of_sources = blend_quartiles(sketch_quartiles(sketches, ["group_0", "group_1"]), of_langs, ["group_0"])
+    by_source = _limits(of_sources, ["group_0", "group_1"], "of_source")
+    by_lang = _limits(of_langs, ["group_0"], "of_lang")
+    overall = _limits(of_all, [], "of_all")
     by_source = by_source.select(F.col("group_0").alias("s0"), F.col("group_1").alias("s1"), "of_source")
     by_lang = by_lang.select(F.col("group_0").alias("l0"), "of_lang")
     joined = (
@@ -171,6 +187,7 @@ def quality_rules(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         .join(by_lang, F.col("group_0").eqNullSafe(F.col("l0")), "left")
         .join(overall, F.lit(True), "left")
     )
+    # Only groups in which every document fails the basic rules have no limits of their own.
     limits = F.coalesce("of_source", "of_lang", "of_all")
     exceeded = F.filter(F.array(*[F.when(v > limits[k], F.lit(k)) for k, v in _shares().items()]), lambda x: x.isNotNull())
     return joined.withColumn("exceeded", exceeded).select(
