@@ -292,20 +292,26 @@ def _encoder(model: PieceModel) -> PieceEncoder:
 
 
 def encode_pieces(docs: DataFrame, model: PieceModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every whole text: ``doc_id``, ``n_pieces`` and ``pieces`` (ids), one row per input row.
+    """Encode every whole text: ``doc_id``, ``n_pieces``, ``pieces`` (ids) and ``restored``, one row per input row.
 
+    ``restored`` tells whether decoding the pieces gives the text again, byte for byte; it is NULL for a NULL text.
     NULL and empty texts have no pieces. Characters outside the vocabulary become their UTF-8 bytes.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), text_bytes(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(model)  # as large as the vocabulary
 
     def run(batch: pa.RecordBatch) -> dict:
-        found = _encoder(shared.value).encode(batch.column("text").to_pylist())
+        encoder, texts = _encoder(shared.value), batch.column("text").to_pylist()
+        found = encoder.encode(texts)
+        restored = [None if text is None else encoder.decode(ids) == text for text, ids in zip(texts, found)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))).astype(np.int32))
-        return {"doc_id": batch.column("doc_id"), "n_pieces": pa.array(sizes), "pieces": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found)))}
+        return {
+            "doc_id": batch.column("doc_id"), "n_pieces": pa.array(sizes), "pieces": pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(found))),
+            "restored": pa.array(restored, pa.bool_()),
+        }
 
-    return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_pieces long, pieces array<int>", PART_BYTES)
+    return map_batches(rows, run, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, n_pieces long, pieces array<int>, restored boolean", PART_BYTES)
 
 
 def decode_pieces(encoded: DataFrame, model: PieceModel, id_col: str = "doc_id", pieces_col: str = "pieces") -> DataFrame:
