@@ -1,0 +1,16 @@
+"""The corpus pipeline's row numbers."""
+
+import corpus_pipeline
+from tests.llm.rows import table
+
+
+def test_row_numbers_do_not_depend_on_the_split_of_files(spark, tmp_path):
+    table(spark, [(i, f"text {i}", "en", "a") for i in range(400)]).repartition(8).write.parquet(f"{tmp_path}/docs")
+    rows = corpus_pipeline._numbered(spark.read.parquet(f"{tmp_path}/docs"))
+    numbers = lambda: {r["doc_id"]: r[corpus_pipeline.ROW] for r in rows.select("doc_id", corpus_pipeline.ROW).collect()}
+    before = numbers()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        assert numbers() == before and len(set(before.values())) == 400
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
