@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.llm import language, licenses, mixing, pieces, pitman_yor, prefix_hash, quality, repeats, sharding, simhash
+from taxilake.llm import (
+    filter_audit, importance, language, licenses, mixing, personal_data, pieces, pitman_yor, prefix_hash, quality, repeats, sharding, simhash,
+)
 from taxilake.tables import read_table
 
 SHARDS = 8
@@ -83,3 +85,20 @@ def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document, compared with an edited copy and with the next document."""
     return prefix_hash.fingerprint_documents(read_table(spark, data_dir, "documents"))
+
+
+def audit_filter_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order in which they can run."""
+    return filter_audit.audit_filters(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark's texts, and the rank of the tenth that is drawn."""
+    found = importance.resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), percent=10, seed=2024)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers of every document, other notations included."""
+    docs = read_table(spark, data_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.fit_field(docs))
