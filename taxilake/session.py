@@ -25,7 +25,6 @@ def checkpoint_root(spark: SparkSession) -> str:
                 "spark.checkpoint.dir is not set; set it to a shared folder (HDFS, object store) before running writing jobs"
             )
         root = tempfile.mkdtemp(prefix="taxilake-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
