@@ -9,7 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilake.functions.paths import base_name, below_root
 from taxilake.operators import layout, months
+from taxilake.operators.layout import normalise_root
+from taxilake.session import is_folder, qualify
+from taxilake.sources.footers import read_footers
+from taxilake.sources.listings import list_files
+from taxilake.sources.trips import TRIP_LAYOUT_TABLES
 from taxilake.tables import read_table
 
 # Default roots of the trip store and of the landing folder, as they appear in the listings.
@@ -188,3 +194,16 @@ def compact_until_in_band(
     from taxilake.operators.rebalance import compaction_passes
 
     return compaction_passes(store_data_files(spark, data_dir), min_bytes, max_bytes)
+
+
+def store_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes, rows and row groups of every Parquet file in which the trip tables are stored, files without rows included."""
+    tables = []
+    for name in TRIP_LAYOUT_TABLES:
+        path = f"{data_dir.rstrip('/')}/{name}.parquet"
+        root = normalise_root(qualify(spark, path))
+        below = below_root(F.col("path"), root) if is_folder(spark, path) else base_name(F.col("path"))
+        listed = list_files(spark, path).select(F.lit(name).alias("table_name"), below.alias("file_name"), "path", "bytes")
+        tables.append(listed.where(r"file_name rlike '[.]parquet$' and not file_name rlike '(^|/)[_.]'"))
+    files = tables[0].union(tables[1])
+    return files.join(read_footers(files), "path").select("table_name", "file_name", "bytes", "rows", "row_groups")

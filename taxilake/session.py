@@ -43,7 +43,16 @@ def materialize(df, name: str):
     """
     path = new_work_dir(df.sparkSession, name)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    table = df.sparkSession.read.parquet(path)
+    table._written_to = path
+    return table
+
+
+def discard(table) -> None:
+    """Delete a table that :func:`materialize` wrote in this session and that nothing reads any more."""
+    path = table._written_to
+    hpath = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def qualify(spark: SparkSession, path: str) -> str:

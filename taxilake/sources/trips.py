@@ -8,13 +8,12 @@ layouts are conformed and united by name afterwards (see ``operators.cleaning``)
 
 from __future__ import annotations
 
-from collections import OrderedDict
-
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilake.sources.footers import read_footers
 from taxilake.tables import read_table
 
 # The two landed layouts as stored in a data folder: current files and the older (legacy) layout.
@@ -39,28 +38,25 @@ def _is_unreadable(error: Exception) -> bool:
 
 
 def read_landed_files(spark: SparkSession, paths: list[str]) -> tuple[list[DataFrame], list[str]]:
-    """Read raw monthly files straight from a landing folder, one DataFrame per distinct footer schema.
+    """Read raw monthly files straight from a landing folder, one DataFrame per distinct layout.
 
-    Files with equal schemas are read together by a single scan; ``source_file`` is the file's base
-    name taken from the scan metadata, so the month of a row always comes from its file, never its
-    timestamps. Only footers are read on the driver (one per file), never rows. Returns the frames
-    and the paths whose footer cannot be read (corrupt files, or types Spark refuses such as
+    Spark tasks read the footers. Files with equal columns are then read together by a single scan; ``source_file`` is the
+    file's base name taken from the scan metadata, so the month of a row always comes from its file, never its
+    timestamps. Returns the frames and the paths that cannot be read (corrupt files, or types Spark refuses such as
     nanosecond timestamps); those months are left to the caller to report. Other errors, such as a storage
     that does not answer, are raised: the month would load at the next attempt.
     """
-    by_schema: "OrderedDict[str, list[str]]" = OrderedDict()
-    unreadable = []
-    for p in paths:
+    by_layout: dict[str | None, list[str]] = {}
+    listed = spark.createDataFrame([(p,) for p in paths], "path string").repartition(max(len(paths), 1))
+    for file in read_footers(listed).collect():
+        by_layout.setdefault(file.layout, []).append(file.path)
+    unreadable = by_layout.pop(None, [])
+    frames = []
+    for group in by_layout.values():
         try:
-            schema = spark.read.parquet(p).schema
+            frames.append(spark.read.parquet(*sorted(group)).withColumn("source_file", F.col("_metadata.file_name")))
         except (PySparkException, Py4JJavaError) as error:
             if not _is_unreadable(error):
                 raise
-            unreadable.append(p)
-            continue
-        by_schema.setdefault(schema.json(), []).append(p)
-    frames = []
-    for group in by_schema.values():
-        df = spark.read.parquet(*group)
-        frames.append(df.withColumn("source_file", F.col("_metadata.file_name")))
+            unreadable += group
     return frames, unreadable
