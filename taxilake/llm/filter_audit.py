@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.llm.arrow import map_batches, text_bytes
+from taxilake.session import materialize
 
 #: A: short; B: few different words; C: many capitals; D: markup; E: the text of an earlier document.
 FILTERS = "ABCDE"
@@ -79,7 +80,8 @@ def failure_counts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
         return {"doc_id": batch.column("doc_id"), "part": batch.column("part"), "failed": pa.array(map(failed_filters, texts), pa.int32()), "digest": digests}
 
     part = F.coalesce(F.col(part_col).cast("string"), F.lit("")).alias("part")
-    rows = map_batches(docs.select(F.col(id_col).alias("doc_id"), part, text_bytes(text_col).alias("text")), judge, f"doc_id {kind}, part string, failed int, digest binary")
+    texts = docs.select(F.col(id_col).alias("doc_id"), part, text_bytes(text_col).alias("text"))
+    rows = materialize(map_batches(texts, judge, f"doc_id {kind}, part string, failed int, digest binary"), "failed-filters")
     # The first document of a text is found again by text and id together, so no join key is more frequent than an id.
     firsts = rows.groupBy("digest").agg(F.min("doc_id").alias("first")).withColumnRenamed("digest", "same")
     is_first = (F.col("digest") == F.col("same")) & F.col("doc_id").eqNullSafe(F.col("first"))
