@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from taxilake.session import materialize
 
-#: Bits of a digit: a pass counts 4096 digits.
-DIGIT_BITS = 12
+#: Bits of a digit: a pass counts 1024 digits.
+DIGIT_BITS = 10
 #: Rows of a block, as a power of two; a task orders one digit of one block at a time.
-BLOCK_BITS = 20
+BLOCK_BITS = 14
 
 
 def _digits(key: str, low: int, high: int) -> list[Column]:
