@@ -38,51 +38,148 @@ NOTICE_PHRASES = {
     "cc by nd": "cc-by-nd",
     "creative commons zero": "cc0",
     "all rights reserved": "all-rights-reserved",
+    "apache license 2 0": "apache-2",
+    "gnu gpl": "gpl",
+    "gplv2": "gpl-2",
+    "gplv3": "gpl-3",
+    "gnu lgpl": "lgpl",
+    "gnu free documentation license": "gfdl",
+    "eclipse public license": "epl",
+    "european union public licence": "eupl",
+    "isc license": "isc",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "boost software license": "bsl-1",
+    "artistic license": "artistic",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "released into the public domain": "public-domain",
+    "cc by": "cc-by",
+    "attribution sharealike": "cc-by-sa",
+    "attribution noncommercial": "cc-by-nc",
+    "attribution noderivatives": "cc-by-nd",
+    "sil open font license": "ofl-1.1",
+    "open database license": "odbl",
 }
 TAG = "spdx license identifier"
 
-#: Licences under which a text may be reused freely; an expression holds if these satisfy it.
-PERMISSIVE = frozenset({"mit", "apache-2", "apache-2.0", "bsd", "bsd-2-clause", "bsd-3-clause", "isc", "cc0", "cc0-1.0", "cc-by", "cc-by-4.0", "unlicense", "zlib"})
+#: Licence ids in tags, lower-case and without "-only", "-or-later" and "+", and the labels of their licences.
+ID_LABELS = {
+    "0bsd": "0bsd",
+    "afl-3.0": "afl-3",
+    "agpl-3.0": "agpl",
+    "apache-1.1": "apache-1.1",
+    "apache-2.0": "apache-2",
+    "artistic-2.0": "artistic",
+    "bsd-2-clause": "bsd-2-clause",
+    "bsd-3-clause": "bsd-3-clause",
+    "bsd-4-clause": "bsd-4-clause",
+    "bsl-1.0": "bsl-1",
+    "cc-by-3.0": "cc-by",
+    "cc-by-4.0": "cc-by",
+    "cc-by-nc-4.0": "cc-by-nc",
+    "cc-by-nc-nd-4.0": "cc-by-nc-nd",
+    "cc-by-nc-sa-4.0": "cc-by-nc-sa",
+    "cc-by-nd-4.0": "cc-by-nd",
+    "cc-by-sa-3.0": "cc-by-sa",
+    "cc-by-sa-4.0": "cc-by-sa",
+    "cc0-1.0": "cc0",
+    "cddl-1.0": "cddl",
+    "epl-1.0": "epl",
+    "epl-2.0": "epl",
+    "eupl-1.2": "eupl",
+    "gfdl-1.3": "gfdl",
+    "gpl-2.0": "gpl-2",
+    "gpl-3.0": "gpl-3",
+    "isc": "isc",
+    "lgpl-2.0": "lgpl",
+    "lgpl-2.1": "lgpl",
+    "lgpl-3.0": "lgpl",
+    "mit": "mit",
+    "mit-0": "mit-0",
+    "mpl-1.1": "mpl",
+    "mpl-2.0": "mpl",
+    "ncsa": "ncsa",
+    "odbl-1.0": "odbl",
+    "ofl-1.1": "ofl-1.1",
+    "postgresql": "postgresql",
+    "psf-2.0": "psf",
+    "python-2.0": "psf",
+    "unlicense": "unlicense",
+    "wtfpl": "wtfpl",
+    "x11": "x11",
+    "zlib": "zlib",
+}
+
+#: Labels of licences under which a text may be reused freely; an expression holds if these satisfy it.
+PERMISSIVE = frozenset({
+    "0bsd", "apache-2", "bsd", "bsd-2-clause", "bsd-3-clause", "bsl-1", "cc-by", "cc0", "isc", "mit", "mit-0", "ncsa", "postgresql", "psf", "unlicense", "x11", "zlib",
+})
 
 PRECEDENCE = {"or": 1, "and": 2, "with": 3}
 
 # ASCII letters and digits and everything beyond ASCII belong to words; other bytes separate them.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 _TAGGED = re.compile(rb"(?i)spdx-license-identifier:[ \t]*([^\r\n]*)")
-_SYMBOL = re.compile(r"[()]|[A-Za-z0-9][A-Za-z0-9.+:-]*")
+_SYMBOL = re.compile(r"[()]|[A-Za-z0-9](?:[A-Za-z0-9.+:-]*[A-Za-z0-9+])?|[^\s()]+")
+_EXCEPTION = re.compile(r"-(exception|note)(-[0-9.]+)?\Z")
+
+
+def license_label(symbol: str) -> str | None:
+    """The label of a lower-case licence id, one for all ways to write it; None if no such licence is known."""
+    if symbol.startswith("licenseref-"):
+        return symbol
+    plain = re.sub(r"(-only|-or-later|\+)\Z", "", symbol)
+    return ID_LABELS.get(plain)
+
+
+def complete_expression(symbols: list[str]) -> list[str]:
+    """The longest start of ``symbols`` that is an expression of known licences; prose may follow it."""
+    depth = end = 0
+    before = ""  # the operator or bracket that asks for a licence or an exception; None after one of these
+    for place, symbol in enumerate(symbols, 1):
+        if before is None:
+            if symbol == ")" and depth:
+                depth -= 1
+            elif symbol in PRECEDENCE:
+                before = symbol
+            else:
+                break
+        elif symbol == "(" and before != "with":
+            depth += 1
+        elif _EXCEPTION.search(symbol) if before == "with" else license_label(symbol):
+            before = None
+        else:
+            break
+        if before is None and not depth:
+            end = place
+    return symbols[:end]
 
 
 def to_postfix(expression: str) -> list[str]:
-    """Licence ids and operators in postfix order; what follows a complete expression is left out.
+    """Licence ids and operators in postfix order; what follows the longest complete expression is left out.
 
     Raises ``ValueError`` where no complete expression stands at the start.
     """
     out: list[str] = []
     waiting: list[str] = []
-    expects_licence = True
-    for symbol in map(str.lower, _SYMBOL.findall(expression)):
-        if expects_licence and symbol == "(":
+    for symbol in complete_expression([s.lower() for s in _SYMBOL.findall(expression)]):
+        if symbol == "(":
             waiting.append(symbol)
-        elif expects_licence and symbol not in PRECEDENCE and symbol != ")":
-            out.append(symbol)
-            expects_licence = False
-        elif not expects_licence and symbol in PRECEDENCE:
+        elif symbol == ")":
+            while (top := waiting.pop()) != "(":
+                out.append(top)
+        elif symbol in PRECEDENCE:
             while waiting and waiting[-1] != "(" and PRECEDENCE[waiting[-1]] >= PRECEDENCE[symbol]:
                 out.append(waiting.pop())
             waiting.append(symbol)
-            expects_licence = True
-        elif not expects_licence and symbol == ")" and "(" in waiting:
-            while (top := waiting.pop()) != "(":
-                out.append(top)
         else:
-            break
-    if expects_licence or "(" in waiting:
-        raise ValueError(f"incomplete licence expression: {expression!r}")
+            out.append(symbol)
+    if not out:
+        raise ValueError(f"no complete licence expression: {expression!r}")
     return out + waiting[::-1]
 
 
 def evaluate(postfix: list[str], allowed: frozenset[str] = PERMISSIVE) -> tuple[set[str], bool]:
-    """The licence ids an expression names, and whether the allowed licences satisfy it.
+    """The labels of the licences an expression names, and whether the allowed ones satisfy it.
 
     ``or`` needs one side, ``and`` both; ``with`` adds an exception, which only widens its licence.
     """
@@ -93,7 +190,8 @@ def evaluate(postfix: list[str], allowed: frozenset[str] = PERMISSIVE) -> tuple[
             holds = {"or": left_holds or right_holds, "and": left_holds and right_holds, "with": left_holds}[symbol]
             stack.append((left if symbol == "with" else left | right, holds))
         else:
-            stack.append(({symbol}, symbol in allowed))
+            label = license_label(symbol) or symbol  # an exception has no label
+            stack.append(({label}, label in allowed))
     return stack[-1]
 
 
