@@ -32,14 +32,14 @@ MAX_REPEATED_PERCENT = 50
 #: Relative error of a sketched quantile.
 SKETCH_ERROR = 0.01
 #: A limit lies this many interquartile ranges above the upper quartile.
-FENCE = 3.0
+FENCE = 6.0
 #: The quartiles of a language count in those of its sources like so many more documents, and those of all
 #: documents in a language. As the fence is wide, the rough quartiles of a few dozen documents serve well.
 WIDER_ROWS = 20
-#: The least interquartile range assumed for a statistic, so that a near-constant one does not make
-#: every small deviation an outlier.
-LEAST_SPREAD = {"symbol_share": 0.02, "mark_share": 0.03, "capital_share": 0.08, "duplicate_line_share": 0.2,
-                "repeat_share": 0.08, "word_length": 1.0}
+#: The least interquartile range assumed for a statistic. Lengths and capitals vary in every text, so the sketches
+#: supply their spread. The others are zero in most texts; without a least range a single symbol would exceed.
+LEAST_SPREAD = {"symbol_share": 0.01, "mark_share": 0.015, "capital_share": 0.001, "duplicate_line_share": 0.1,
+                "repeat_share": 0.04, "word_length": 0.05}
 
 _MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_lines long, n_marks long, n_capitals long"
 
