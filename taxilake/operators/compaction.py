@@ -130,3 +130,9 @@ def compact_until_in_band(
             return results
         results.append(compact_dataset(spark, current, f"{work_path.rstrip('/')}/pass-{len(results) + 1}", min_bytes, max_bytes))
         current = results[-1].output_path
+
+
+def passes_table(spark: SparkSession, results: list[CompactionResult]) -> DataFrame:
+    """One row per compaction pass: its number from 1, files kept and rewritten, bytes rewritten and files written for them."""
+    rows = [(i, r.kept_files, r.rewritten_files, r.rewritten_bytes, r.output_files) for i, r in enumerate(results, 1)]
+    return spark.createDataFrame(rows, "pass int, kept_files long, rewritten_files long, rewritten_bytes long, output_files long")

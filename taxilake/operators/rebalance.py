@@ -5,24 +5,17 @@ oversized files halved, and undersized files merged two at a time in the order t
 merged pair over the upper bound is halved again; a last unpaired small file is copied as is).
 Outputs are numbered in the order the pass would write them.
 
-``compaction_passes`` predicts repeated per-month compaction passes (out-of-band files of a month
-rewritten into ``ceil(bytes / max_bytes)`` equal files) until every file is in band or a pass
-changes nothing.
-
-Both work on listings, so they can be planned and reviewed before any data moves; byte figures of
-rewritten files are estimates, since re-encoding changes sizes.
+The plan is made from a listing, so it can be reviewed before any data moves; byte figures of
+rewritten files are estimates, since re-encoding changes sizes. ``operators.compaction`` rewrites files.
 """
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from taxilake.operators.layout import MAX_FILE_BYTES, MIN_FILE_BYTES, size_action
 from taxilake.operators.ordering import global_index
-from taxilake.session import checkpoint_root, materialize
 
 _EVENT = "struct<pos:bigint,sub:int,action:string,inputs:array<string>,bytes:bigint>"
 
@@ -86,52 +79,3 @@ def pairwise_plan(files: DataFrame, min_bytes: int = MIN_FILE_BYTES, max_bytes:
         "inputs",
         "bytes",
     )
-
-
-def compaction_passes(
-    files: DataFrame, min_bytes: int = MIN_FILE_BYTES, max_bytes: int = MAX_FILE_BYTES
-) -> DataFrame:
-    """Per pass and month: files before, out-of-band files and bytes rewritten, and files after.
-
-    ``files`` has ``(source_month, bytes)``. Pass 0 reports the starting layout. The loop runs one
-    small aggregate per pass over the predicted file set, written to the checkpoint folder per pass. It ends
-    by itself: the files that a pass writes are of equal size, so a later pass leaves them or writes fewer.
-    """
-    checkpoint_root(files.sparkSession)
-    current = files.select("source_month", F.col("bytes").cast("bigint").alias("bytes"))
-    reports = []
-    for k in count():
-        tagged = current.withColumn("out", size_action(F.col("bytes"), min_bytes, max_bytes) != "keep")
-        summary = tagged.groupBy("source_month").agg(
-            F.count(F.lit(1)).alias("files"),
-            F.count_if("out").alias("out_of_band_files"),
-            F.coalesce(F.sum(F.when(F.col("out"), F.col("bytes"))), F.lit(0)).cast("bigint").alias("out_of_band_bytes"),
-            F.coalesce(F.min(F.when(F.col("out"), F.col("bytes"))), F.lit(0)).alias("out_min"),
-            F.coalesce(F.max(F.when(F.col("out"), F.col("bytes"))), F.lit(0)).alias("out_max"),
-        ).withColumn(
-            "outputs",
-            F.when(F.col("out_of_band_bytes") > 0, F.greatest(F.lit(1), F.ceil(F.col("out_of_band_bytes") / F.lit(max_bytes))))
-            .otherwise(F.lit(0)).cast("bigint"),
-        )
-        summary = materialize(summary, "compaction_pass")
-        reports.append(summary.select(F.lit(k).alias("pass"), "source_month", "files", "out_of_band_files", "out_of_band_bytes"))
-        # Stop when nothing is out of band, or when rewriting would give the same equal-size files again.
-        moving = summary.where(
-            (F.col("out_of_band_files") > 0)
-            & ~((F.col("out_of_band_files") == F.col("outputs")) & (F.col("out_max") - F.col("out_min") <= 1))
-        )
-        if moving.isEmpty():
-            break
-        kept = tagged.where(~F.col("out")).select("source_month", "bytes")
-        rewritten = summary.where(F.col("outputs") > 0).select(
-            "source_month", "out_of_band_bytes", "outputs", F.explode(F.sequence(F.lit(0), F.col("outputs") - 1)).alias("i")
-        ).select(
-            "source_month",
-            (F.floor(F.col("out_of_band_bytes") / F.col("outputs"))
-             + F.when(F.col("i") < F.col("out_of_band_bytes") % F.col("outputs"), 1).otherwise(0)).cast("bigint").alias("bytes"),
-        )
-        current = materialize(kept.unionByName(rewritten), "compaction_files")
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out

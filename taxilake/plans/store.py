@@ -187,15 +187,6 @@ def rebalance_pairwise(
     return pairwise_plan(store_data_files(spark, data_dir), min_bytes, max_bytes)
 
 
-def compact_until_in_band(
-    spark: SparkSession, data_dir: str, min_bytes: int = layout.MIN_FILE_BYTES, max_bytes: int = layout.MAX_FILE_BYTES
-) -> DataFrame:
-    """Predicted per-month compaction passes over the store until every file is in band or nothing changes."""
-    from taxilake.operators.rebalance import compaction_passes
-
-    return compaction_passes(store_data_files(spark, data_dir), min_bytes, max_bytes)
-
-
 def store_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes, rows and row groups of every Parquet file in which the trip tables are stored, files without rows included."""
     tables = []

@@ -9,7 +9,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from taxilake.operators.compaction import compact_dataset, compact_until_in_band
+from taxilake.operators.compaction import compact_dataset, compact_until_in_band, passes_table
 
 
 def _files(folder):
@@ -72,6 +72,9 @@ def test_repeat_until_in_band_stops(spark):
     rows = _assorted(spark, src)
     results = compact_until_in_band(spark, src, f"{base}/passes", 10**9, 2 * 10**9)
     assert 1 <= len(results) <= 2
+    report = passes_table(spark, results).orderBy("pass").collect()
+    assert [r["pass"] for r in report] == list(range(1, len(results) + 1))
+    assert report[0]["rewritten_files"] == len(_files(src)) and report[0]["output_files"] == len(_files(results[0].output_path))
     last = spark.read.parquet(results[-1].output_path)
     assert last.exceptAll(rows).count() == 0 and rows.exceptAll(last).count() == 0
 
