@@ -3,7 +3,8 @@
 The polynomial hashes of all prefixes of a text, taken modulo a prime, give the hash of any span by one
 subtraction. So two spans are compared in constant time, and the longest common start or end of two texts
 is found by binary search. A fingerprint keeps the hashes of a text's starts and ends at lengths that
-grow by a constant factor: the same search then works between fingerprints, without the texts.
+grow by a constant factor: the same search then works between fingerprints, without the texts. Hashes of a
+few short spans from anywhere inside, chosen by their value, tell texts that differ at both ends only.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ PRIMES = (2147483647, 2147483629)
 BASES = (1103515245, 1220703125)
 #: Ratio of the lengths at which a fingerprint keeps hashes.
 GROWTH = 2**0.25
+#: Characters of a short span, how many spans a fingerprint keeps (the least hash of each class), and how many are hashed at once.
+SPAN = 32
+CLASSES = 16
+SPANS_AT_ONCE = 1 << 18
 
 
 class _Powers:
@@ -85,25 +90,43 @@ class PrefixHashes:
 _GRID = np.unique(np.round(GROWTH ** np.arange(180)).astype(np.int64))
 
 
+def inner_hashes(hashes: PrefixHashes) -> np.ndarray:
+    """The least hash of each class among those of all spans of ``SPAN`` characters; the highest value where a class has none."""
+    least = np.full(CLASSES, np.iinfo(np.uint64).max, np.uint64)
+    for first in range(0, hashes.size - SPAN + 1, SPANS_AT_ONCE):
+        starts = np.arange(first, min(first + SPANS_AT_ONCE, hashes.size - SPAN + 1))
+        mixed = hashes.spans(starts, starts + SPAN) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        np.minimum.at(least, (mixed % np.uint64(CLASSES)).astype(np.int64), mixed)
+    return least
+
+
+def _digits(hashes: np.ndarray) -> str:
+    """Sixteen bits of each hash as four hexadecimal digits."""
+    return ((hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(">u2").tobytes().hex()
+
+
 def fingerprint(text: str) -> str:
-    """The text's length and hash, then short hashes of its starts and ends at growing lengths."""
+    """The text's length and hash, then short hashes of its starts and ends at growing lengths, and of spans inside."""
     hashes = PrefixHashes(text)
     size = hashes.size
     lengths = _GRID[: np.searchsorted(_GRID, size, "right")]
     ends = np.concatenate(([size], lengths, np.full(len(lengths), size)))
     starts = np.concatenate((np.zeros(1 + len(lengths), np.int64), size - lengths))
     found = hashes.spans(starts, ends)
-    short = ((found[1:] * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)).astype(">u2")
-    return f"{size:x}:{int(found[0]):016x}:{short.tobytes().hex()}"
+    inner = _digits(inner_hashes(hashes)) if size >= SPAN else ""
+    return f"{size:x}:{int(found[0]):016x}:{_digits(found[1:])}:{inner}"
 
 
 def likeness(one: str, other: str) -> float:
-    """Common start and end of two texts as a share of the longer one, from their fingerprints; 0 to 1.
+    """How much two texts have in common, from their fingerprints; 1 for equal texts only, 0 for nothing found.
 
-    Equal texts have 1. The common lengths are found by binary search among the kept ones, so the answer
-    is at most the true share, and no less than it divided by ``GROWTH``.
+    This is the greater of two shares. One is the common start and end as a share of the longer text: the common
+    lengths are found by binary search among the kept ones, so it is at most the true share, and no less than
+    that divided by ``GROWTH``. The other is the share of kept spans that agree, an estimate of how many of all
+    short spans the texts share.
     """
-    (size, whole, short), (other_size, other_whole, other_short) = one.split(":"), other.split(":")
+    (size, whole, short, inner), (other_size, other_whole, other_short, other_inner) = one.split(":"), other.split(":")
     if (size, whole) == (other_size, other_whole):
         return 1.0
     sides = []
@@ -114,8 +137,15 @@ def likeness(one: str, other: str) -> float:
             middle = (low + high + 1) // 2
             low, high = (middle, high) if a[4 * middle - 4 : 4 * middle] == b[4 * middle - 4 : 4 * middle] else (low, middle - 1)
         sides.append(int(_GRID[low - 1]) if low else 0)
-    sizes = int(size, 16), int(other_size, 16)
-    return min(sum(sides), *sizes) / max(sizes)
+    shorter, longer = sorted((int(size, 16), int(other_size, 16)))
+    pairs = [(inner[i : i + 4], other_inner[i : i + 4]) for i in range(0, min(len(inner), len(other_inner)), 4)]
+    pairs = [(a, b) for a, b in pairs if (a, b) != (_NO_SPAN, _NO_SPAN)]
+    agreeing = sum(a == b for a, b in pairs) / max(len(pairs), 1)
+    # Different texts differ in one character at least.
+    return min(max(min(sum(sides), shorter) / longer, agreeing), (longer - 1) / longer)
+
+
+_NO_SPAN = _digits(np.full(1, np.iinfo(np.uint64).max, np.uint64))
 
 
 def edited(text: str, next_text: str) -> str:
