@@ -8,6 +8,7 @@ import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -309,6 +310,24 @@ def test_every_exact_passage_is_listed(spark):
     assert {(r["doc_id"], r["first_word"], r["end_word"]) for r in found} == {(55, 60, 120), (55, 180, 240), (90, 60, 120)}
 
 
+def test_unique_windows_take_no_place_in_the_bitmap(spark):
+    keys = spark.range(50_000).selectExpr("xxhash64(id) AS key")
+    bits = repeats._repeated_bits(keys.union(keys.where("key % 1000 = 0")))
+    repeated = {r["key"] % repeats.BITS for r in keys.where("key % 1000 = 0").collect()}
+    assert int(np.bitwise_count(bits).sum()) == len(repeated)
+    assert repeats._has(bits, np.array(sorted(repeated), np.uint64)).all()
+
+
+def test_copies_name_the_earliest_document_of_each_stretch(spark):
+    rng = random.Random(21)
+    one, two = sentence(rng, 80), sentence(rng, 90)
+    # The whole of 30 returns in 40 and 41; its first part stands in 20 already.
+    rows = [(20, f"{sentence(rng, 40)} {one}", "en", "s"), *((i, f"{one} {two}", "en", "s") for i in (30, 40, 41))]
+    found = {(r["doc_id"], r["copy_of"], r["first_word"], r["end_word"]) for r in repeats.repeated_passages(table(spark, rows)).where("similarity = 1").collect()}
+    # The copies are near-equal to 30 as a whole, too.
+    assert found == {(30, 20, 0, 80), *((i, *rest) for i in (40, 41) for rest in ((20, 0, 80), (30, 31, 170), (30, 0, 170)))}
+
+
 def test_passages_side_by_side_in_one_text_only():
     rng = random.Random(12)
     one, two, three = (sentence(rng, 60).split() for _ in range(3))

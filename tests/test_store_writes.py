@@ -6,9 +6,12 @@ import datetime as dt
 import hashlib
 import os
 import tempfile
+import time
+from pathlib import Path
 
 from taxilake.operators.cleaning import clean_trips
 from taxilake.operators.store_writes import append_runs, replace_month
+from taxilake.session import materialize
 from taxilake.sources.runlog import read_run_log
 
 SCHEMA = ("source_file string, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
@@ -84,3 +87,15 @@ def test_replace_month_with_an_older_layout_batch(spark):
     assert replace_month(spark, store, 202511, [batch]) == 1
     rows = sorted((r.source_month, r.DOLocationID, r.tip_amount) for r in spark.read.parquet(store).collect())
     assert rows == [(202510, 7, 1.0), (202511, 7, 3.5)]
+
+
+def test_written_tables_leave_no_shuffle_files(spark):
+    local = Path(spark.sparkContext._temp_dir).parent.parent
+    shuffled = lambda: set(local.glob("blockmgr-*/*/shuffle_*.data"))
+    before = shuffled()
+    assert materialize(spark.range(10_000).repartition(4, "id"), "numbers").count() == 10_000
+    for _ in range(50):  # deleted in the background
+        if not shuffled() - before:
+            break
+        time.sleep(0.1)
+    assert not {f for f in shuffled() - before if f.stat().st_size > 1000}
