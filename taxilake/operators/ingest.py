@@ -26,7 +26,7 @@ from taxilake.operators import layout, months
 from taxilake.operators.cleaning import complete, conform_layout, layout_problems
 from taxilake.operators.rollup import refresh_rollup
 from taxilake.schema import CLEAN_TRIP_COLUMNS
-from taxilake.session import qualify
+from taxilake.session import qualify, unsorted_folders
 from taxilake.sources.listings import list_files, rebase_listing
 
 # Most months written by one job (see ``load_months``).
@@ -123,15 +123,15 @@ def _write_months(conformed: DataFrame, chunk: list[int], store_path: str) -> di
         metrics += [F.count_if(this).alias(f"read_{m}"), F.count_if(this & complete()).alias(f"kept_{m}")]
     observation = Observation("load_months")
     observed = rows.observe(observation, *metrics)
-    # Rows of one landed file are read by the same tasks, so sorting within partitions by month keeps
-    # one open writer per task without a shuffle.
-    kept = observed.where(complete()).select(*CLEAN_TRIP_COLUMNS).sortWithinPartitions("source_month")
-    (
-        kept.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("source_month")
-        .parquet(store_path)
-    )
+    kept = observed.where(complete()).select(*CLEAN_TRIP_COLUMNS)
+    # A task reads a bounded part of the landed files, so its open files hold no more than that.
+    with unsorted_folders(rows.sparkSession, len(chunk)):
+        (
+            kept.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("source_month")
+            .parquet(store_path)
+        )
     got = observation.get
     return {m: (int(got[f"read_{m}"]), int(got[f"kept_{m}"])) for m in chunk}
 

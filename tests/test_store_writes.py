@@ -9,7 +9,10 @@ import tempfile
 import time
 from pathlib import Path
 
+from pyspark.sql import DataFrameWriter
+
 from taxilake.operators.cleaning import clean_trips
+from taxilake.operators.ingest import load_months
 from taxilake.operators.store_writes import append_runs, replace_month
 from taxilake.session import materialize
 from taxilake.sources.runlog import read_run_log
@@ -99,3 +102,19 @@ def test_written_tables_leave_no_shuffle_files(spark):
             break
         time.sleep(0.1)
     assert not {f for f in shuffled() - before if f.stat().st_size > 1000}
+
+
+def test_months_are_written_without_a_sort(spark, monkeypatch, tmp_path):
+    row = (dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 1), 1.0, 2.0, 1.0, 10, 20, 1, 3.0, 15.0)
+    raw = spark.createDataFrame([(f"yellow_tripdata_2024-0{i % 3 + 1}.parquet", *row) for i in range(30)], SCHEMA).coalesce(1)
+    written, parquet = [], DataFrameWriter.parquet
+
+    def watch(writer, *args, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        written.append(("Sort" in plan, int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters"))))
+        return parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watch)
+    counts, rejected = load_months([raw], [202401, 202402, 202403], str(tmp_path / "store"))
+    assert counts == {202401: (10, 10), 202402: (10, 10), 202403: (10, 10)} and not rejected
+    assert written == [(False, 3)] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
