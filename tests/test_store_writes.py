@@ -117,4 +117,4 @@ def test_months_are_written_without_a_sort(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(DataFrameWriter, "parquet", watch)
     counts, rejected = load_months([raw], [202401, 202402, 202403], str(tmp_path / "store"))
     assert counts == {202401: (10, 10), 202402: (10, 10), 202403: (10, 10)} and not rejected
-    assert written == [(False, 3)] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert written == [(False, 4)] and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
