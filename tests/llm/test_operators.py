@@ -318,6 +318,14 @@ def test_unique_windows_take_no_place_in_the_bitmap(spark):
     assert repeats._has(bits, np.array(sorted(repeated), np.uint64)).all()
 
 
+def test_the_bitmap_leaves_no_shuffle_files(spark):
+    status = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {f for f in status.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = shuffled()
+    repeats._repeated_bits(spark.range(50_000).selectExpr("xxhash64(id % 40000) AS key").repartition(3))
+    assert not shuffled() - before
+
+
 def test_copies_name_the_earliest_document_of_each_stretch(spark):
     rng = random.Random(21)
     one, two = sentence(rng, 80), sentence(rng, 90)
