@@ -165,6 +165,36 @@ def test_language_model(spark, docs):
     assert pitman_yor.score_texts(docs, model).count() == len(odd_rows())
 
 
+def test_language_model_knows_the_order_of_words(spark):
+    from pyspark.sql import functions as F
+
+    rng = random.Random(6)
+    follows = {w: rng.sample(range(60), 3) for w in range(60)}
+    rows = []
+    for i in range(120):
+        chain = [rng.randrange(60)]
+        while len(chain) < 80:
+            chain.append(rng.choice(follows[chain[-1]]))
+        rows.append((2 * i, " ".join(f"w{w}" for w in chain), "en", "s"))
+        rows.append((2 * i + 1, " ".join(f"w{w}" for w in rng.sample(chain, 80)), "en", "s"))
+    frame = table(spark, rows)
+    model = pitman_yor.fit_words(frame, F.col("doc_id") % 8 == 0)
+    scores = {r["doc_id"]: r["score"] for r in pitman_yor.score_texts(frame, model).collect()}
+    assert all(scores[i] > scores[i + 1] + 10 for i in range(0, 240, 2))
+    # After every word, the known words and the unknown one share a probability of one.
+    words = {r["key"]: r for r in model.vocabulary.collect()}
+    own = Counter()
+    for r in model.pairs.collect():
+        own[r["context"]] += r["own"]
+    tokens = [(a, b) for i, t, _, _ in rows for a, b in zip(["\n", *t.split()], [*t.split(), "\n"])]
+    once = {pair for pair, n in Counter(tokens).items() if n == 1}
+    used = [(a, b) for i, t, _, _ in rows if i % 8 == 0 for a, b in zip(["\n", *t.split()], [*t.split(), "\n"])]
+    single = Counter(a for a, b in used if (a, b) in once)
+    for key, r in words.items():
+        if r["count"]:
+            assert own[key] + single[r["word"].decode()] * (1 - model.discount) + r["opening"] == pytest.approx(pitman_yor.STRENGTH + r["count"])
+
+
 def test_rare_words_are_looked_up(spark, monkeypatch):
     from pyspark.sql import functions as F
 
@@ -172,6 +202,7 @@ def test_rare_words_are_looked_up(spark, monkeypatch):
     model = pitman_yor.fit_words(table(spark, rows), F.lit(True))
     whole = sorted(pitman_yor.score_texts(table(spark, rows), model).collect())
     monkeypatch.setattr(pitman_yor, "COMMON_WORDS", 2)
+    monkeypatch.setattr(pitman_yor, "COMMON_PAIRS", 1)
     parts = sorted(pitman_yor.score_texts(table(spark, rows), model).collect())
     assert [tuple(r) for r in parts] == [pytest.approx(tuple(r)) for r in whole]
 
